@@ -47,7 +47,7 @@ def canonical_unit_id(c: Column | str) -> Column:
     t = F.upper(strip_blanks(c))
     prefix = F.regexp_extract(t, _LOOSE_ID, 1)
     digits = F.regexp_extract(t, _LOOSE_ID, 2)
-    value = digits.cast("int")
+    value = digits.try_cast("int")
     ok = t.rlike(_LOOSE_ID) & (value >= 1) & (value <= 999)
     return F.when(ok, F.concat(prefix, F.lit("-"), F.lpad(value.cast("string"), 3, "0")))
 
