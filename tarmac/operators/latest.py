@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
-                  merge_null_keys: bool = False, row_id: Sequence[str] | None = None) -> DataFrame:
+                  merge_null_keys: bool = False, row_id: Sequence[str] | None = None,
+                  versions_as: str | None = None) -> DataFrame:
     """One row per key: the row greatest by ``order`` (compared left to right).
 
     One aggregation with ``max_by`` over a struct: each map task keeps one row per key
@@ -17,7 +18,8 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
     no more than any other.  Rows with a null key part are never merged unless
     ``merge_null_keys`` is set: they group by their own ``row_id`` (default: the ``order``
     columns, which must then identify a row), so they pass through in the same aggregation.
-    Applying it to its own output changes nothing.
+    Applying it to its own output changes nothing.  ``versions_as`` names an optional
+    column counting the rows merged into each surviving row.
     """
     key = list(key)
     cols = df.columns
@@ -30,6 +32,10 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
             any_null = cond if any_null is None else (any_null | cond)
         ident = F.struct(*[F.col(c) for c in (row_id or order)])
         groups.append(F.when(any_null, ident).alias("_own_row"))
-    return (df.groupBy(*groups)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row"))
-            .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
+    aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row")]
+    extra = []
+    if versions_as:
+        aggs.append(F.count(F.lit(1)).alias(versions_as))
+        extra.append(versions_as)
+    return (df.groupBy(*groups).agg(*aggs)
+            .select(*[F.col(f"_row.{c}").alias(c) for c in cols], *extra))
