@@ -95,3 +95,33 @@ def units_without_open_task(spark: SparkSession, data_dir: str, as_of=None,
     return (units.join(per_unit, "equipment_id", "left")
             .filter(~F.coalesce(F.col("has_open"), F.lit(False)))
             .select("equipment_id", "equipment_type", "last_task_date"))
+
+
+# -- reference SQL (DuckDB, over views named like the raw tables) ------------------------
+_LATEST_OBJECT = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY object_name ORDER BY last_modified DESC, upload_id DESC) AS rn
+  FROM {table}) WHERE rn = 1
+"""
+LATEST_LOG_OBJECTS_SQL = (
+    "SELECT upload_id, object_name, last_modified AT TIME ZONE 'UTC' AS last_modified, technician_id, "
+    "equipment_id, action, \"timestamp\", notes FROM ("
+    + _LATEST_OBJECT.format(table="technician_log_uploads") + ")")
+LATEST_SCHEDULE_OBJECTS_SQL = (
+    "SELECT upload_id, object_name, last_modified AT TIME ZONE 'UTC' AS last_modified, equipment_id, "
+    "scheduled_date, task_type, status FROM ("
+    + _LATEST_OBJECT.format(table="schedule_uploads") + ")")
+SCHEDULE_KEYS_SQL = ("SELECT upload_id, equipment_id || '_' || scheduled_date || '_' || CAST(upload_id AS VARCHAR) "
+                     "AS schedule_key FROM schedule_uploads")
+SCHEDULE_STATUS_COUNTS_SQL = (
+    "SELECT scheduled_date, task_type, status, count(*) AS tasks FROM ("
+    + _LATEST_OBJECT.format(table="schedule_uploads") + ") GROUP BY ALL")
+OVERDUE_TASKS_SQL = """
+SELECT object_name, equipment_id, task_type, try_cast(scheduled_date AS DATE) AS due_date,
+  lower(trim(status)) AS status_clean,
+  CAST(DATE '2026-03-31' - try_cast(scheduled_date AS DATE) AS INTEGER) AS days_overdue
+FROM (""" + _LATEST_OBJECT.format(table="schedule_uploads") + """)
+WHERE regexp_matches(scheduled_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  AND try_cast(scheduled_date AS DATE) < DATE '2026-03-31'
+  AND lower(trim(status)) IN ('pending', 'confirmed')
+"""

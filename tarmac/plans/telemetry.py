@@ -130,3 +130,119 @@ def wire_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed reading time as ``yyyy-MM-ddTHH:mm:ss.ffffff+00:00`` (UTC)."""
     r = readings(telemetry_messages(spark, data_dir))
     return r.select(*MESSAGE_ID, wire_time("parsed_timestamp").alias("wire_time"))
+
+
+# -- reference SQL ------------------------------------------------------------------------
+# DuckDB statements over views named like the raw tables, stating what the queries above
+# return with an independent JSON parser, regex engine and timestamp cast.  Instants are
+# returned as UTC wall-clock TIMESTAMPs.
+TELEMETRY_REFERENCE_CTES = r"""
+WITH msg AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, broker_ts, payload FROM telemetry_messages
+), txt AS (
+  SELECT *, try(decode(payload)) AS u FROM msg
+), valid_json AS (
+  SELECT *, CASE WHEN coalesce(json_valid(u), false) THEN u END AS t FROM txt
+), cls AS (
+  SELECT *, CASE
+    WHEN payload IS NOT NULL AND u IS NULL THEN 'not_utf8'
+    WHEN t IS NULL THEN 'not_json'
+    WHEN json_type(t::JSON) <> 'OBJECT' THEN 'not_object'
+    WHEN coalesce(json_type(t, '$.equipment_id'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+      OR coalesce(json_type(t, '$.equipment_type'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+      OR coalesce(json_type(t, '$.timestamp'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+      OR coalesce(json_type(t, '$.fault_code'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+      OR coalesce(json_type(t, '$.engine_hours'), 'NULL') NOT IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
+      OR coalesce(json_type(t, '$.temperature_c'), 'NULL') NOT IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
+    THEN 'wrong_type' END AS reason
+  FROM valid_json
+), decoded AS (
+  SELECT topic, kafka_partition, kafka_offset, broker_ts AT TIME ZONE 'UTC' AS broker_ts, payload,
+    CASE WHEN reason IS NULL THEN json_extract_string(t, '$.equipment_id') END AS equipment_id,
+    CASE WHEN reason IS NULL THEN json_extract_string(t, '$.equipment_type') END AS equipment_type,
+    CASE WHEN reason IS NULL THEN json_extract_string(t, '$.timestamp') END AS "timestamp",
+    CASE WHEN reason IS NULL THEN (CASE WHEN reason IS NULL THEN t END::JSON->>'$.engine_hours')::DOUBLE END AS engine_hours,
+    CASE WHEN reason IS NULL THEN (CASE WHEN reason IS NULL THEN t END::JSON->>'$.temperature_c')::DOUBLE END AS temperature_c,
+    CASE WHEN reason IS NULL THEN json_extract_string(t, '$.fault_code') END AS fault_code,
+    reason, reason IS NOT NULL AS is_corrupt
+  FROM cls
+), readings AS (
+  SELECT topic, kafka_partition, kafka_offset, broker_ts, equipment_id, equipment_type, "timestamp",
+    engine_hours, temperature_c, fault_code,
+    CASE WHEN regexp_matches("timestamp", '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$')
+      THEN try_cast(CASE WHEN length("timestamp") = 10 THEN "timestamp" || 'T00:00:00Z'
+                         WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN "timestamp"
+                         ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+    END AS parsed_timestamp
+  FROM decoded WHERE NOT is_corrupt
+), flagged_all AS (
+  SELECT *,
+    CASE WHEN equipment_id IS NULL THEN NULL
+         ELSE regexp_matches(equipment_id, '^(TOW|BELT|GPU)-[0-9]{3}\n?$') END AS is_valid_id,
+    (equipment_id IS NOT NULL AND "timestamp" IS NOT NULL AND equipment_type IS NOT NULL) AS has_required_fields,
+    CASE WHEN temperature_c IS NULL THEN NULL
+         ELSE NOT isnan(temperature_c) AND temperature_c >= 0 AND temperature_c <= 150 END AS temp_in_range,
+    CASE WHEN engine_hours IS NULL THEN NULL
+         ELSE NOT isnan(engine_hours) AND engine_hours >= 0 AND engine_hours <= 50000 END AS hours_in_range,
+    parsed_timestamp IS NOT NULL AS has_valid_timestamp
+  FROM readings
+), latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY equipment_id, "timestamp"
+      ORDER BY broker_ts DESC, kafka_partition DESC, kafka_offset DESC, topic DESC) AS rn
+    FROM readings WHERE equipment_id IS NOT NULL AND "timestamp" IS NOT NULL) WHERE rn = 1
+  UNION ALL
+  SELECT * FROM readings WHERE equipment_id IS NULL OR "timestamp" IS NULL
+), flagged AS (
+  SELECT *, is_valid_id AND has_required_fields AND temp_in_range AND hours_in_range
+            AND has_valid_timestamp AS is_valid
+  FROM (
+    SELECT *,
+      CASE WHEN equipment_id IS NULL THEN NULL
+           ELSE regexp_matches(equipment_id, '^(TOW|BELT|GPU)-[0-9]{3}\n?$') END AS is_valid_id,
+      (equipment_id IS NOT NULL AND "timestamp" IS NOT NULL AND equipment_type IS NOT NULL) AS has_required_fields,
+      CASE WHEN temperature_c IS NULL THEN NULL
+           ELSE NOT isnan(temperature_c) AND temperature_c >= 0 AND temperature_c <= 150 END AS temp_in_range,
+      CASE WHEN engine_hours IS NULL THEN NULL
+           ELSE NOT isnan(engine_hours) AND engine_hours >= 0 AND engine_hours <= 50000 END AS hours_in_range,
+      parsed_timestamp IS NOT NULL AS has_valid_timestamp
+    FROM latest)
+)
+"""
+_SILVER_COLS = ('topic, kafka_partition, kafka_offset, broker_ts, equipment_id, equipment_type, '
+                '"timestamp", engine_hours, temperature_c, fault_code, parsed_timestamp')
+_FLAG_COLS = "is_valid_id, has_required_fields, temp_in_range, hours_in_range, has_valid_timestamp, is_valid"
+
+DECODED_MESSAGES_SQL = TELEMETRY_REFERENCE_CTES + (
+    'SELECT topic, kafka_partition, kafka_offset, broker_ts, equipment_id, equipment_type, "timestamp", '
+    "engine_hours, temperature_c, fault_code, is_corrupt FROM decoded")
+CORRUPT_PAYLOADS_SQL = TELEMETRY_REFERENCE_CTES + (
+    "SELECT topic, kafka_partition, kafka_offset, broker_ts, payload, reason FROM decoded WHERE is_corrupt")
+EVENT_TIMES_SQL = TELEMETRY_REFERENCE_CTES + (
+    'SELECT topic, kafka_partition, kafka_offset, "timestamp", parsed_timestamp FROM readings')
+RULE_FLAGS_SQL = TELEMETRY_REFERENCE_CTES + (
+    "SELECT topic, kafka_partition, kafka_offset, is_valid_id, has_required_fields, temp_in_range, "
+    "hours_in_range, has_valid_timestamp, is_valid_id AND has_required_fields AND temp_in_range "
+    "AND hours_in_range AND has_valid_timestamp AS is_valid FROM flagged_all")
+LATEST_READINGS_SQL = TELEMETRY_REFERENCE_CTES + (
+    'SELECT topic, kafka_partition, kafka_offset, broker_ts, equipment_id, equipment_type, "timestamp", '
+    "engine_hours, temperature_c, fault_code FROM latest")
+SILVER_VALID_SQL = TELEMETRY_REFERENCE_CTES + f"SELECT {_SILVER_COLS} FROM flagged WHERE is_valid"
+SILVER_REJECTED_SQL = TELEMETRY_REFERENCE_CTES + (
+    f"SELECT {_SILVER_COLS}, {_FLAG_COLS} FROM flagged WHERE is_valid IS NOT TRUE")
+SILVER_REJECTED_FALSE_ONLY_SQL = TELEMETRY_REFERENCE_CTES + (
+    f"SELECT {_SILVER_COLS}, {_FLAG_COLS} FROM flagged WHERE is_valid = false")
+RUN_SUMMARY_SQL = TELEMETRY_REFERENCE_CTES + """
+SELECT (SELECT count(*) FROM decoded) AS messages,
+       (SELECT count(*) FROM decoded WHERE is_corrupt) AS quarantined,
+       (SELECT count(*) FROM flagged) AS total,
+       (SELECT count(*) FROM flagged WHERE is_valid) AS valid,
+       (SELECT count(*) FROM flagged WHERE is_valid IS NOT TRUE) AS rejected,
+       (SELECT count(*) FROM flagged WHERE is_valid IS NULL) AS unknown
+"""
+EVENT_KEYS_SQL = TELEMETRY_REFERENCE_CTES + (
+    "SELECT topic, kafka_partition, kafka_offset, "
+    "equipment_id || '_' || replace(\"timestamp\", ':', '-') || '.json' AS event_key FROM readings")
+WIRE_TIMES_SQL = TELEMETRY_REFERENCE_CTES + (
+    "SELECT topic, kafka_partition, kafka_offset, "
+    "strftime(parsed_timestamp, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS wire_time FROM readings")
