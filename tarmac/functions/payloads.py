@@ -58,10 +58,10 @@ def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str =
                  F.coalesce(F.is_valid_utf8("_text"), F.lit(True)).alias("_utf8"),
                  F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")),
                              "array<variant>", _JSON_OPTIONS).alias("_arr"))
-    s = s.select(*base, "_utf8",
+    s = s.select(*base, "_text", "_utf8",
                  F.coalesce(F.size("_arr") == 1, F.lit(False)).alias("_parsed"),
                  F.when(F.size("_arr") == 1, F.try_element_at("_arr", F.lit(1))).alias("_v"))
-    s = s.select(*base, "_utf8", "_parsed", "_v",
+    s = s.select(*base, "_text", "_utf8", "_parsed", "_v",
                  F.try_variant_get("_v", "$", "map<string,variant>").alias("_obj"),
                  *[F.schema_of_variant(F.try_variant_get("_v", f"$.{f}", "variant")).alias(f"_t_{f}")
                    for f in READING_FIELDS])
@@ -75,10 +75,19 @@ def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str =
               .when(~F.col("_parsed"), F.lit(NOT_JSON))
               .when(F.col("_obj").isNull(), F.lit(NOT_OBJECT))
               .when(bad_type, F.lit(WRONG_TYPE)))
-    s = s.select(*base, "_v", "_obj", reason.alias(f"{prefix}reason"))
+    s = s.select(*base, "_text", "_v", "_obj", reason.alias(f"{prefix}reason"))
     good = F.col(f"{prefix}reason").isNull()
-    fields = [F.when(good, F.try_variant_get("_v", f"$.{f}", "string" if f in TEXT_FIELDS else "double"))
-              .alias(f"{prefix}{f}") for f in READING_FIELDS]
+    fields = []
+    for f in READING_FIELDS:
+        if f in TEXT_FIELDS:
+            value = F.try_variant_get("_v", f"$.{f}", "string")
+        else:
+            # A variant keeps -0.0 as a decimal zero; zeros are read again as a double to keep
+            # the sign.
+            value = F.try_variant_get("_v", f"$.{f}", "double")
+            signed = F.from_json("_text", f"`{f}` double", _JSON_OPTIONS).getField(f)
+            value = F.when(value == 0, signed).otherwise(value)
+        fields.append(F.when(good, value).alias(f"{prefix}{f}"))
     keys = F.when(good | (F.col(f"{prefix}reason") == WRONG_TYPE), F.map_keys("_obj"))
     # A one-row generator fences the decoded columns: filters on them stay above it instead
     # of being pushed down and inlined (the parse repeated) into one large predicate, while
