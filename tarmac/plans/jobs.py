@@ -163,10 +163,11 @@ def _clear_partition(spark, path, schema, fmt, day) -> None:
     view = f"_silver_{abs(hash((path, str(day))))}"
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} "
               f"({', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schema.fields)}) "
-              f"USING {fmt} OPTIONS (path '{path}') PARTITIONED BY (ingest_date)")
-    cols = ", ".join(f.name for f in schema.fields if f.name != "ingest_date")
+              f"USING {fmt} OPTIONS (path '{path}')")
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                      for f in schema.fields if f.name != "ingest_date")
     spark.sql(f"INSERT OVERWRITE {view} PARTITION (ingest_date = DATE'{day}') "
-              f"SELECT {cols} FROM {view} WHERE false")
+              f"SELECT {nulls} WHERE false")
     spark.catalog.dropTempView(view)
 
 
