@@ -17,8 +17,8 @@ from tarmac.operators.rules import RULE_FLAGS
 from tarmac.operators.sequences import (consecutive_gaps, gap_sessions, next_match,
                                         sequence_numbers)
 from tarmac.plans.batch import latest_objects_of
-from tarmac.plans.telemetry import (flagged_latest_of, latest_readings_of, silver_rejected_of,
-                                    silver_valid_of)
+from tarmac.plans.telemetry import (TELEMETRY_REFERENCE_CTES, flagged_latest_of,
+                                    latest_readings_of, silver_rejected_of, silver_valid_of)
 from tarmac.sources.tables import (fleet_units, schedule_uploads, technician_log_uploads,
                                    telemetry_messages)
 
@@ -289,3 +289,100 @@ def unit_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     seq = sequence_numbers(events, "unit", ["event_time", "source", "ref"], "event_time")
     return seq.select(F.col("unit").alias("equipment_id"), "seq", "event_time", "source",
                       "detail", "ref")
+
+
+# -- reference SQL (DuckDB, over views named like the raw tables) ------------------------
+def _canonical_sql(expr: str) -> str:
+    """DuckDB text of the canonical unit ID of ``expr`` (see ``canonical_unit_id``)."""
+    t = f"upper(regexp_replace({expr}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'))"
+    pat = "'^(TOW|BELT|GPU)[-_ ‐]?([0-9]{1,4})$'"
+    num = f"try_cast(regexp_extract({t}, {pat}, 2) AS INTEGER)"
+    return (f"CASE WHEN regexp_matches({t}, {pat}) AND {num} BETWEEN 1 AND 999 "
+            f"THEN regexp_extract({t}, {pat}, 1) || '-' || lpad(CAST({num} AS VARCHAR), 3, '0') END")
+
+
+def _fault_clean_sql(expr: str) -> str:
+    return f"nullif(upper(regexp_replace({expr}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')), '')"
+
+
+
+GOLD_REFERENCE_CTES = TELEMETRY_REFERENCE_CTES.rstrip() + f""",
+valid AS (
+  SELECT *, regexp_extract(equipment_id, '^((TOW|BELT|GPU)-[0-9]{{3}})', 1) AS unit,
+    CAST(parsed_timestamp AS DATE) AS day,
+    {_fault_clean_sql('fault_code')} AS fault_code_clean
+  FROM flagged WHERE is_valid
+), log_latest AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY object_name
+    ORDER BY last_modified DESC, upload_id DESC) AS rn FROM technician_log_uploads) WHERE rn = 1
+), actions AS (
+  SELECT object_name, action, {_canonical_sql('equipment_id')} AS unit,
+    CASE WHEN regexp_matches("timestamp", '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?$')
+      THEN try_cast(CASE WHEN length("timestamp") = 10 THEN "timestamp" || 'T00:00:00Z'
+                         WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN "timestamp"
+                         ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS t
+  FROM log_latest
+)
+"""
+
+FAULT_COUNTS_SQL = GOLD_REFERENCE_CTES + """
+SELECT unit AS equipment_id, day, fault_code_clean, count(*) AS readings
+FROM valid WHERE fault_code_clean IS NOT NULL GROUP BY ALL"""
+UNIT_DAILY_SUMMARY_SQL = GOLD_REFERENCE_CTES + """
+SELECT unit, day, count(*), min(parsed_timestamp), max(parsed_timestamp), min(temperature_c),
+  max(temperature_c), avg(temperature_c), max(engine_hours), count(fault_code_clean)
+FROM valid GROUP BY unit, day"""
+FLEET_DAILY_METRICS_SQL = GOLD_REFERENCE_CTES + """
+SELECT CASE split_part(unit, '-', 1) WHEN 'TOW' THEN 'tow_tractor' WHEN 'BELT' THEN 'belt_loader'
+  ELSE 'gpu' END AS equipment_class, day, count(*), count(DISTINCT unit), avg(temperature_c),
+  max(temperature_c), avg(engine_hours), count(fault_code_clean) / count(*)
+FROM valid GROUP BY ALL"""
+MEAN_TIME_BETWEEN_FAULTS_SQL = GOLD_REFERENCE_CTES + """
+SELECT unit, count(DISTINCT parsed_timestamp) AS faults, min(parsed_timestamp), max(parsed_timestamp),
+  CASE WHEN count(DISTINCT parsed_timestamp) > 1 THEN
+    date_diff('microsecond', min(parsed_timestamp), max(parsed_timestamp)) / 3600000000.0
+    / (count(DISTINCT parsed_timestamp) - 1) END
+FROM valid WHERE fault_code_clean IS NOT NULL GROUP BY unit"""
+TELEMETRY_GAPS_SQL = GOLD_REFERENCE_CTES + """,
+times AS (SELECT DISTINCT unit, parsed_timestamp AS t FROM valid),
+pairs AS (SELECT unit, lag(t) OVER (PARTITION BY unit ORDER BY t) AS p, t FROM times)
+SELECT unit, p, t, date_diff('microsecond', p, t) / 60000000.0 FROM pairs
+WHERE p IS NOT NULL AND date_diff('microsecond', p, t) > 3600000000"""
+ACTIVITY_SESSIONS_SQL = GOLD_REFERENCE_CTES + """,
+l AS (SELECT *, lag(parsed_timestamp) OVER (PARTITION BY unit ORDER BY parsed_timestamp) AS p FROM valid),
+s AS (SELECT *, sum(CASE WHEN p IS NULL OR date_diff('microsecond', p, parsed_timestamp) > 600000000
+        THEN 1 ELSE 0 END) OVER (PARTITION BY unit ORDER BY parsed_timestamp ROWS UNBOUNDED PRECEDING) AS sid
+      FROM l)
+SELECT unit, min(parsed_timestamp), max(parsed_timestamp), count(*), count(fault_code_clean),
+  max(temperature_c) FROM s GROUP BY unit, sid"""
+OVERHEAT_EPISODES_SQL = GOLD_REFERENCE_CTES + """,
+o AS (SELECT * FROM valid WHERE fault_code_clean = 'OVERHEAT'),
+l AS (SELECT *, lag(parsed_timestamp) OVER (PARTITION BY unit ORDER BY parsed_timestamp) AS p FROM o),
+s AS (SELECT *, sum(CASE WHEN p IS NULL OR date_diff('microsecond', p, parsed_timestamp) > 1800000000
+        THEN 1 ELSE 0 END) OVER (PARTITION BY unit ORDER BY parsed_timestamp ROWS UNBOUNDED PRECEDING) AS sid
+      FROM l)
+SELECT unit, min(parsed_timestamp), max(parsed_timestamp), count(*), max(temperature_c)
+FROM s GROUP BY unit, sid"""
+MAINTENANCE_AFTER_FAULT_SQL = GOLD_REFERENCE_CTES + """,
+faults AS (SELECT * FROM valid WHERE fault_code_clean IS NOT NULL),
+cand AS (
+  SELECT f.topic, f.kafka_partition, f.kafka_offset, a.object_name, a.t,
+    row_number() OVER (PARTITION BY f.topic, f.kafka_partition, f.kafka_offset
+                       ORDER BY a.t, a.object_name) AS rn
+  FROM faults f JOIN actions a ON a.unit = f.unit AND a.t >= f.parsed_timestamp
+    AND a.t <= f.parsed_timestamp + INTERVAL 72 HOUR)
+SELECT f.topic, f.kafka_partition, f.kafka_offset, f.equipment_id, f.fault_code_clean,
+  f.parsed_timestamp, c.object_name, date_diff('microsecond', f.parsed_timestamp, c.t) / 3600000000.0
+FROM faults f LEFT JOIN cand c ON c.rn = 1 AND c.topic = f.topic
+  AND c.kafka_partition = f.kafka_partition AND c.kafka_offset = f.kafka_offset"""
+QUALITY_BY_UNIT_SQL = GOLD_REFERENCE_CTES + f"""
+SELECT {_canonical_sql('equipment_id')} AS u, count(*), count(*) FILTER (WHERE is_valid),
+  count(*) FILTER (WHERE is_valid IS NOT TRUE), (count(*) FILTER (WHERE is_valid)) / count(*)
+FROM flagged GROUP BY u"""
+REJECTED_REASONS_SQL = GOLD_REFERENCE_CTES + """
+SELECT is_valid_id, has_required_fields, temp_in_range, hours_in_range, has_valid_timestamp,
+  count(*) AS n, count(*) / sum(count(*)) OVER () FROM flagged WHERE is_valid IS NOT TRUE GROUP BY ALL"""
+FAULT_CODE_VARIANTS_SQL = GOLD_REFERENCE_CTES + f"""
+SELECT fault_code, {_fault_clean_sql('fault_code')} AS c,
+  coalesce({_fault_clean_sql('fault_code')} IN ('OVERHEAT', 'LOW_OIL', 'SENSOR_ERROR'), false), count(*)
+FROM latest GROUP BY fault_code"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.plans import batch, telemetry
+from tarmac.plans import batch, gold, telemetry
 from tests.compare import assert_same_rows, reference_rows
 
 CASES = [
@@ -34,3 +34,27 @@ def test_matches_reference(spark, request, folder, query, sql):
 def test_overdue_tasks_matches_reference(spark, sf001):
     got = batch.overdue_tasks(spark, sf001, as_of="2026-03-31").collect()
     assert_same_rows(got, reference_rows(sf001, batch.OVERDUE_TASKS_SQL))
+
+
+
+
+GOLD_CASES = [
+    (gold.fault_counts_by_unit_day, gold.FAULT_COUNTS_SQL),
+    (gold.unit_daily_summary, gold.UNIT_DAILY_SUMMARY_SQL),
+    (gold.fleet_daily_metrics, gold.FLEET_DAILY_METRICS_SQL),
+    (gold.mean_time_between_faults, gold.MEAN_TIME_BETWEEN_FAULTS_SQL),
+    (gold.telemetry_gaps, gold.TELEMETRY_GAPS_SQL),
+    (gold.unit_activity_sessions, gold.ACTIVITY_SESSIONS_SQL),
+    (gold.overheat_episodes, gold.OVERHEAT_EPISODES_SQL),
+    (gold.maintenance_after_fault, gold.MAINTENANCE_AFTER_FAULT_SQL),
+    (gold.quality_by_unit, gold.QUALITY_BY_UNIT_SQL),
+    (gold.rejected_reason_breakdown, gold.REJECTED_REASONS_SQL),
+    (gold.fault_code_variants, gold.FAULT_CODE_VARIANTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", GOLD_CASES, ids=[c[0].__name__ for c in GOLD_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_gold_matches_reference(spark, request, folder, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, data_dir).collect(), reference_rows(data_dir, sql))
