@@ -78,9 +78,9 @@ def telemetry_scan_of(raw: DataFrame, as_of=None, scan: str = TELEMETRY_SCAN) ->
     latest = latest_readings_of(raw)
     payloads = readings(raw)
     before, schema, after = telemetry_checks(as_of)
-    return evaluate_contract([(latest, before, "bronze_telemetry"),
-                              (payloads, [schema], "bronze_telemetry"),
-                              (latest, after, "bronze_telemetry")], scan)
+    # One aggregation over the latest readings for eight checks, one over payload keys.
+    return evaluate_contract([(latest, [*before, *after], "bronze_telemetry"),
+                              (payloads, [schema], "bronze_telemetry")], scan)
 
 
 def batch_scan_of(logs: DataFrame, schedules: DataFrame, scan: str = BATCH_SCAN) -> DataFrame:

@@ -19,6 +19,7 @@ from tarmac.operators.sequences import (consecutive_gaps, gap_sessions, next_mat
 from tarmac.plans.batch import latest_objects_of
 from tarmac.plans.telemetry import (TELEMETRY_REFERENCE_CTES, flagged_latest_of,
                                     latest_readings_of, silver_rejected_of, silver_valid_of)
+from tarmac.sources.snapshots import stage_table
 from tarmac.sources.tables import (fleet_units, schedule_uploads, technician_log_uploads,
                                    telemetry_messages)
 
@@ -35,8 +36,11 @@ def valid_readings_of(raw: DataFrame) -> DataFrame:
             .withColumn("is_fault", has_fault("fault_code")))
 
 
-def _valid(spark, data_dir) -> DataFrame:
-    return valid_readings_of(telemetry_messages(spark, data_dir))
+def _valid(spark, data_dir, staged: bool = False) -> DataFrame:
+    """Valid readings of a folder's topic; ``staged`` writes them once for reports whose plan
+    reads them in several branches (as a gold job reading the silver table would)."""
+    v = valid_readings_of(telemetry_messages(spark, data_dir))
+    return stage_table(v, "silver-valid") if staged else v
 
 
 def _registry(spark, data_dir) -> DataFrame:
@@ -161,7 +165,7 @@ def mean_time_between_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_anomalies(spark: SparkSession, data_dir: str, k: float = 3.0,
                           min_readings: int = 10) -> DataFrame:
     """Valid readings more than ``k`` population standard deviations from the unit's mean."""
-    v = _valid(spark, data_dir).filter(F.col("unit").isNotNull())
+    v = _valid(spark, data_dir, staged=True).filter(F.col("unit").isNotNull())
     stats = (v.groupBy("unit")
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("temperature_c").alias("_mean"),
                   F.stddev_pop("temperature_c").alias("_sd"))
@@ -198,7 +202,7 @@ def rejected_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- ordered per-unit reports ---------------------------------------------------------------
 def telemetry_gaps(spark: SparkSession, data_dir: str, min_gap_us: int = HOUR_US) -> DataFrame:
     """Silent periods: consecutive distinct valid reading times of a unit over ``min_gap_us``."""
-    v = _valid(spark, data_dir).filter(F.col("unit").isNotNull())
+    v = _valid(spark, data_dir, staged=True).filter(F.col("unit").isNotNull())
     g = consecutive_gaps(v, "unit", "parsed_timestamp", min_gap_us)
     return g.select(F.col("unit").alias("equipment_id"), "gap_start", "gap_end",
                     ((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(float(MINUTE_US)))
@@ -208,7 +212,7 @@ def telemetry_gaps(spark: SparkSession, data_dir: str, min_gap_us: int = HOUR_US
 def unit_activity_sessions(spark: SparkSession, data_dir: str,
                            gap_us: int = 10 * MINUTE_US) -> DataFrame:
     """Activity sessions: a unit's valid readings split by silences longer than ``gap_us``."""
-    v = _valid(spark, data_dir).filter(F.col("unit").isNotNull())
+    v = _valid(spark, data_dir, staged=True).filter(F.col("unit").isNotNull())
     s = gap_sessions(v, "unit", "parsed_timestamp", gap_us)
     return (s.groupBy(F.col("unit").alias("equipment_id"), "session_start")
             .agg(F.max("parsed_timestamp").alias("session_end"),
@@ -222,7 +226,7 @@ def unit_activity_sessions(spark: SparkSession, data_dir: str,
 def overheat_episodes(spark: SparkSession, data_dir: str,
                       max_gap_us: int = 30 * MINUTE_US) -> DataFrame:
     """Overheat fault readings of a unit grouped into episodes split by gaps over ``max_gap_us``."""
-    v = (_valid(spark, data_dir)
+    v = (_valid(spark, data_dir, staged=True)
          .filter((F.col("fault_code_clean") == "OVERHEAT") & F.col("unit").isNotNull()))
     s = gap_sessions(v, "unit", "parsed_timestamp", max_gap_us, out="episode_start")
     return (s.groupBy(F.col("unit").alias("equipment_id"), "episode_start")
@@ -242,7 +246,7 @@ def _actions(spark, data_dir) -> DataFrame:
 def maintenance_after_fault(spark: SparkSession, data_dir: str,
                             window_us: int = 72 * HOUR_US) -> DataFrame:
     """For each fault reading, the first technician action on the unit within ``window_us``."""
-    faults = (_valid(spark, data_dir).filter("is_fault")
+    faults = (_valid(spark, data_dir, staged=True).filter("is_fault")
               .select("topic", "kafka_partition", "kafka_offset", "equipment_id",
                       "fault_code_clean", F.col("parsed_timestamp").alias("fault_time"), "unit"))
     matched = next_match(faults, _actions(spark, data_dir), "unit", "fault_time",
@@ -270,7 +274,7 @@ def fault_followup_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered history per unit of fault readings, technician actions and planned tasks."""
-    faults = (_valid(spark, data_dir).filter("is_fault AND unit IS NOT NULL")
+    faults = (_valid(spark, data_dir, staged=True).filter("is_fault AND unit IS NOT NULL")
               .select("unit", F.col("parsed_timestamp").alias("event_time"),
                       F.lit("fault").alias("source"), F.col("fault_code_clean").alias("detail"),
                       event_key("equipment_id", "timestamp").alias("ref")))

@@ -52,3 +52,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint directory and read it back.
+
+    Cuts the lineage where a result feeds several branches (a window and a summary, a
+    statistic and the rows it is applied to): each branch then re-scans a columnar table
+    instead of recomputing the whole upstream plan, and a lost executor costs a re-read,
+    not a recomputation.
+    """
+    from tarmac.session import work_location
+    spark = df.sparkSession
+    path = work_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
