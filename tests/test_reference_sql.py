@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.plans import batch, gold, telemetry
+from tarmac.plans import batch, gold, observability, telemetry
 from tests.compare import assert_same_rows, reference_rows
 
 CASES = [
@@ -58,3 +58,20 @@ GOLD_CASES = [
 def test_gold_matches_reference(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(query(spark, data_dir).collect(), reference_rows(data_dir, sql))
+
+
+OBSERVABILITY_CASES = [
+    (observability.partition_offset_gaps, observability.PARTITION_OFFSET_GAPS_SQL),
+    (observability.ingest_volume_by_hour, observability.INGEST_VOLUME_SQL),
+    (observability.correction_audit, observability.CORRECTIONS_SQL),
+    (observability.late_and_future_readings, observability.LATE_AND_FUTURE_SQL),
+    (observability.top_units_by_volume, observability.TOP_UNITS_SQL),
+    (observability.schema_check_by_day, observability.SCHEMA_CHECK_BY_DAY_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", OBSERVABILITY_CASES, ids=[c[0].__name__ for c in OBSERVABILITY_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_observability_matches_reference(spark, request, folder, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, data_dir).collect(), reference_rows(data_dir, sql))
