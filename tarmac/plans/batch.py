@@ -9,6 +9,7 @@ from tarmac.functions.ids import canonical_unit_id, strip_blanks
 from tarmac.functions.records import clean_status, schedule_key
 from tarmac.functions.times import as_date, parse_event_time, parse_iso_date, utc_date
 from tarmac.operators.latest import latest_by_key
+from tarmac.plans.reference_sql import GOLD_REFERENCE_CTES, _canonical_sql
 from tarmac.sources.tables import fleet_units, schedule_uploads, technician_log_uploads
 
 UPLOAD_ORDER = ("last_modified", "upload_id")
@@ -125,3 +126,26 @@ WHERE regexp_matches(scheduled_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
   AND try_cast(scheduled_date AS DATE) < DATE '2026-03-31'
   AND lower(trim(status)) IN ('pending', 'confirmed')
 """
+
+
+def _batch_reference_sql():
+    workload = GOLD_REFERENCE_CTES + f"""
+SELECT upper(regexp_replace(l.technician_id, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS tech,
+  CAST(a.t AS DATE) AS d, count(*), count(DISTINCT a.unit)
+FROM log_latest l JOIN actions a USING (object_name) GROUP BY ALL"""
+    no_open = f"""
+WITH cur AS ({_LATEST_OBJECT.format(table="schedule_uploads")}),
+t AS (SELECT {_canonical_sql('equipment_id')} AS unit,
+        CASE WHEN regexp_matches(scheduled_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+          THEN try_cast(scheduled_date AS DATE) END AS due,
+        lower(regexp_replace(status, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS st FROM cur),
+per AS (SELECT unit, max(due) AS last_due,
+          bool_or(st IN ('pending', 'confirmed') AND due BETWEEN DATE '2026-03-15' AND DATE '2026-04-14') AS has_open
+        FROM t WHERE unit IS NOT NULL GROUP BY unit)
+SELECT f.equipment_id, f.equipment_type, per.last_due
+FROM fleet_units f LEFT JOIN per ON per.unit = f.equipment_id
+WHERE (f.retired_on IS NULL OR f.retired_on > DATE '2026-03-15') AND NOT coalesce(per.has_open, false)"""
+    return workload, no_open
+
+
+TECHNICIAN_WORKLOAD_SQL, UNITS_WITHOUT_OPEN_TASK_SQL = _batch_reference_sql()

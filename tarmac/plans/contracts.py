@@ -15,6 +15,7 @@ from tarmac.functions.payloads import READING_FIELDS
 from tarmac.operators.checks import Check, evaluate_contract, gate, report
 from tarmac.operators.messages import readings
 from tarmac.plans.batch import latest_objects_of
+from tarmac.plans.reference_sql import GOLD_REFERENCE_CTES
 from tarmac.plans.telemetry import latest_readings_of, silver_valid_of
 from tarmac.sources.tables import schedule_uploads, technician_log_uploads, telemetry_messages
 
@@ -174,3 +175,75 @@ def batch_freshness_checks(spark: SparkSession, data_dir: str, as_of=None,
         (logs, [freshness_check("timestamp", "_action_time", as_of, limit_us)], "technician_logs"),
         (sched, [freshness_check("last_modified", "last_modified", as_of, limit_us)], "scheduling"),
     ], None), with_scan=False)
+
+
+# -- reference SQL (DuckDB, over views named like the raw tables) ------------------------
+def _check_rows_sql(source: str, dataset: str, checks, scan: str | None,
+                    as_of_sql: str = "TIMESTAMP '2026-03-31 00:00:00'") -> list[str]:
+    scan_sql = f"'{scan}'" if scan else "NULL"
+    out = []
+    for c in checks:
+        col = c.source or c.column
+        if c.metric == "row_count":
+            obs = "count(*)"
+        elif c.metric == "missing_count":
+            obs = f'count(*) FILTER (WHERE "{col}" IS NULL)'
+        elif c.metric == "invalid_count":
+            obs = (f'count(*) FILTER (WHERE "{col}" IS NOT NULL AND NOT '
+                   f'regexp_matches("{col}", \'^(TOW|BELT|GPU)-[0-9]{{3}}\\n?$\'))')
+        elif c.metric == "freshness":
+            obs = f'date_diff(\'microsecond\', max("{col}"), {as_of_sql})'
+        else:
+            raise ValueError(c.metric)
+        cmp = {"=": "=", ">": ">", "<": "<"}[c.comparator]
+        name = f"'{c.column}'" if c.column else "NULL"
+        out.append(f"SELECT {scan_sql} AS scan, '{dataset}' AS dataset, '{c.metric}' AS metric, "
+                   f"{name} AS column_name, '{c.comparator}' AS comparator, {c.threshold} AS threshold, "
+                   f"{obs} AS observed, coalesce({obs} {cmp} {c.threshold}, false) AS passed FROM {source}")
+    return out
+
+
+_SCHEMA_ROW_SQL = """
+SELECT {scan} AS scan, 'bronze_telemetry', 'schema', CASE WHEN len(absent) > 0 THEN array_to_string(absent, ',') END,
+  '=', 0, len(absent), len(absent) = 0
+FROM (SELECT list_filter([
+  CASE WHEN NOT coalesce(bool_or(list_contains(k, 'equipment_id')), false) THEN 'equipment_id' END,
+  CASE WHEN NOT coalesce(bool_or(list_contains(k, 'equipment_type')), false) THEN 'equipment_type' END,
+  CASE WHEN NOT coalesce(bool_or(list_contains(k, 'timestamp')), false) THEN 'timestamp' END,
+  CASE WHEN NOT coalesce(bool_or(list_contains(k, 'engine_hours')), false) THEN 'engine_hours' END,
+  CASE WHEN NOT coalesce(bool_or(list_contains(k, 'temperature_c')), false) THEN 'temperature_c' END,
+  CASE WHEN NOT coalesce(bool_or(list_contains(k, 'fault_code')), false) THEN 'fault_code' END],
+  lambda x: x IS NOT NULL) AS absent
+  FROM (SELECT json_keys(t) AS k FROM cls WHERE reason IS NULL))"""
+
+_BATCH_CTES = GOLD_REFERENCE_CTES + """,
+sched_latest AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY object_name
+    ORDER BY last_modified DESC, upload_id DESC) AS rn FROM schedule_uploads) WHERE rn = 1
+)
+"""
+_LOG_CHECKS = [row_count_check(), *missing_checks(LOG_REQUIRED), invalid_id_check()]
+_SCHED_CHECKS = [row_count_check(), *missing_checks(SCHEDULE_REQUIRED), invalid_id_check()]
+_TEL_BEFORE, _, _TEL_AFTER = telemetry_checks("2026-03-31T00:00:00Z")
+
+CONTRACT_TELEMETRY_SCAN_SQL = _BATCH_CTES + "\nUNION ALL\n".join(
+    _check_rows_sql("latest", "bronze_telemetry", _TEL_BEFORE + _TEL_AFTER, TELEMETRY_SCAN)
+    + [_SCHEMA_ROW_SQL.format(scan=f"'{TELEMETRY_SCAN}'")])
+CONTRACT_BATCH_SCAN_SQL = _BATCH_CTES + "\nUNION ALL\n".join(
+    _check_rows_sql("log_latest", "technician_logs", _LOG_CHECKS, BATCH_SCAN)
+    + _check_rows_sql("sched_latest", "scheduling", _SCHED_CHECKS, BATCH_SCAN))
+CHECK_MISSING_SQL = _BATCH_CTES + "SELECT * EXCLUDE (scan) FROM (" + "\nUNION ALL\n".join(
+    _check_rows_sql("latest", "bronze_telemetry", missing_checks(TELEMETRY_REQUIRED, {"timestamp": "parsed_timestamp"}), None)
+    + _check_rows_sql("log_latest", "technician_logs", missing_checks(LOG_REQUIRED), None)
+    + _check_rows_sql("sched_latest", "scheduling", missing_checks(SCHEDULE_REQUIRED), None)) + ")"
+CHECK_INVALID_IDS_SQL = _BATCH_CTES + "SELECT * EXCLUDE (scan) FROM (" + "\nUNION ALL\n".join(
+    _check_rows_sql("latest", "bronze_telemetry", [invalid_id_check()], None)
+    + _check_rows_sql("log_latest", "technician_logs", [invalid_id_check()], None)
+    + _check_rows_sql("sched_latest", "scheduling", [invalid_id_check()], None)) + ")"
+CHECK_ROW_COUNT_SQL = _BATCH_CTES + "SELECT * EXCLUDE (scan) FROM (" + "\nUNION ALL\n".join(
+    _check_rows_sql("latest", "bronze_telemetry", [row_count_check()], None)
+    + _check_rows_sql("log_latest", "technician_logs", [row_count_check()], None)
+    + _check_rows_sql("sched_latest", "scheduling", [row_count_check()], None)) + ")"
+CHECK_FRESHNESS_SQL = _BATCH_CTES + "SELECT * EXCLUDE (scan) FROM (" + "\nUNION ALL\n".join(
+    _check_rows_sql("latest", "bronze_telemetry",
+                    [freshness_check("timestamp", "parsed_timestamp")], None)) + ")"

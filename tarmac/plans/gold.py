@@ -17,8 +17,9 @@ from tarmac.operators.rules import RULE_FLAGS
 from tarmac.operators.sequences import (consecutive_gaps, gap_sessions, next_match,
                                         sequence_numbers)
 from tarmac.plans.batch import latest_objects_of
-from tarmac.plans.telemetry import (TELEMETRY_REFERENCE_CTES, flagged_latest_of,
-                                    latest_readings_of, silver_rejected_of, silver_valid_of)
+from tarmac.plans.reference_sql import GOLD_REFERENCE_CTES, _canonical_sql, _fault_clean_sql
+from tarmac.plans.telemetry import (flagged_latest_of, latest_readings_of, silver_rejected_of,
+                                    silver_valid_of)
 from tarmac.sources.snapshots import stage_table
 from tarmac.sources.tables import (fleet_units, schedule_uploads, technician_log_uploads,
                                    telemetry_messages)
@@ -296,39 +297,6 @@ def unit_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- reference SQL (DuckDB, over views named like the raw tables) ------------------------
-def _canonical_sql(expr: str) -> str:
-    """DuckDB text of the canonical unit ID of ``expr`` (see ``canonical_unit_id``)."""
-    t = f"upper(regexp_replace({expr}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'))"
-    pat = "'^(TOW|BELT|GPU)[-_ ‐]?([0-9]{1,4})$'"
-    num = f"try_cast(regexp_extract({t}, {pat}, 2) AS INTEGER)"
-    return (f"CASE WHEN regexp_matches({t}, {pat}) AND {num} BETWEEN 1 AND 999 "
-            f"THEN regexp_extract({t}, {pat}, 1) || '-' || lpad(CAST({num} AS VARCHAR), 3, '0') END")
-
-
-def _fault_clean_sql(expr: str) -> str:
-    return f"nullif(upper(regexp_replace({expr}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')), '')"
-
-
-
-GOLD_REFERENCE_CTES = TELEMETRY_REFERENCE_CTES.rstrip() + f""",
-valid AS (
-  SELECT *, regexp_extract(equipment_id, '^((TOW|BELT|GPU)-[0-9]{{3}})', 1) AS unit,
-    CAST(parsed_timestamp AS DATE) AS day,
-    {_fault_clean_sql('fault_code')} AS fault_code_clean
-  FROM flagged WHERE is_valid
-), log_latest AS (
-  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY object_name
-    ORDER BY last_modified DESC, upload_id DESC) AS rn FROM technician_log_uploads) WHERE rn = 1
-), actions AS (
-  SELECT object_name, action, {_canonical_sql('equipment_id')} AS unit,
-    CASE WHEN regexp_matches("timestamp", '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?$')
-      THEN try_cast(CASE WHEN length("timestamp") = 10 THEN "timestamp" || 'T00:00:00Z'
-                         WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN "timestamp"
-                         ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS t
-  FROM log_latest
-)
-"""
-
 FAULT_COUNTS_SQL = GOLD_REFERENCE_CTES + """
 SELECT unit AS equipment_id, day, fault_code_clean, count(*) AS readings
 FROM valid WHERE fault_code_clean IS NOT NULL GROUP BY ALL"""
@@ -390,3 +358,50 @@ FAULT_CODE_VARIANTS_SQL = GOLD_REFERENCE_CTES + f"""
 SELECT fault_code, {_fault_clean_sql('fault_code')} AS c,
   coalesce({_fault_clean_sql('fault_code')} IN ('OVERHEAT', 'LOW_OIL', 'SENSOR_ERROR'), false), count(*)
 FROM latest GROUP BY fault_code"""
+TYPE_MISMATCH_SQL = GOLD_REFERENCE_CTES + f""",
+c AS (SELECT {_canonical_sql('equipment_id')} AS unit, equipment_type FROM latest
+      WHERE equipment_type IS NOT NULL),
+j AS (SELECT c.unit, c.equipment_type AS reported, f.equipment_type AS reg_type,
+        coalesce(f.equipment_type, CASE split_part(c.unit, '-', 1) WHEN 'TOW' THEN 'tow_tractor'
+          WHEN 'BELT' THEN 'belt_loader' ELSE 'gpu' END) AS expected
+      FROM c LEFT JOIN fleet_units f ON f.equipment_id = c.unit WHERE c.unit IS NOT NULL)
+SELECT unit, reported, expected, reg_type IS NOT NULL, count(*) FROM j WHERE reported <> expected GROUP BY ALL"""
+UNIT_STALENESS_SQL = GOLD_REFERENCE_CTES + """,
+last AS (SELECT unit, max(parsed_timestamp) AS t FROM valid GROUP BY unit),
+u AS (SELECT coalesce(f.equipment_id, l.unit) AS unit, f.equipment_id IS NOT NULL AS reg, l.t
+      FROM fleet_units f FULL JOIN last l ON f.equipment_id = l.unit)
+SELECT unit, reg, t, date_diff('microsecond', t, TIMESTAMP '2026-03-31 00:00:00'),
+  coalesce(date_diff('microsecond', t, TIMESTAMP '2026-03-31 00:00:00') >= 86400000000, true) FROM u"""
+MODEL_RELIABILITY_SQL = GOLD_REFERENCE_CTES + """,
+per AS (SELECT unit, count(*) AS n, count(fault_code_clean) AS f, sum(temperature_c) AS t FROM valid GROUP BY unit)
+SELECT u.model, count(*), count(per.unit), coalesce(sum(n), 0), coalesce(sum(f), 0),
+  CASE WHEN sum(n) > 0 THEN 1000.0 * sum(f) / sum(n) END, CASE WHEN sum(n) > 0 THEN sum(t) / sum(n) END
+FROM fleet_units u LEFT JOIN per ON per.unit = u.equipment_id GROUP BY u.model"""
+TEMPERATURE_ANOMALIES_SQL = GOLD_REFERENCE_CTES + """,
+s AS (SELECT unit, avg(temperature_c) AS m, stddev_pop(temperature_c) AS sd, count(*) AS n FROM valid GROUP BY unit)
+SELECT v.topic, v.kafka_partition, v.kafka_offset, v.unit, v.parsed_timestamp, v.temperature_c,
+  (v.temperature_c - s.m) / s.sd
+FROM valid v JOIN s USING (unit) WHERE s.n >= 10 AND s.sd > 0 AND abs(v.temperature_c - s.m) > 3 * s.sd"""
+FAULT_FOLLOWUP_SQL = MAINTENANCE_AFTER_FAULT_SQL.replace(
+    "SELECT f.topic, f.kafka_partition, f.kafka_offset, f.equipment_id, f.fault_code_clean,\n"
+    "  f.parsed_timestamp, c.object_name, date_diff('microsecond', f.parsed_timestamp, c.t) / 3600000000.0",
+    "SELECT f.unit, count(*), count(c.object_name), count(*) - count(c.object_name),\n"
+    "  median(date_diff('microsecond', f.parsed_timestamp, c.t) / 3600000000.0)") + " GROUP BY f.unit"
+EVENT_TIMELINE_SQL = GOLD_REFERENCE_CTES + """,
+sched_latest AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY object_name
+    ORDER BY last_modified DESC, upload_id DESC) AS rn FROM schedule_uploads) WHERE rn = 1
+), ev AS (
+  SELECT unit, parsed_timestamp AS t, 'fault' AS source, fault_code_clean AS detail,
+    equipment_id || '_' || replace("timestamp", ':', '-') || '.json' AS ref
+  FROM valid WHERE fault_code_clean IS NOT NULL
+  UNION ALL
+  SELECT unit, t, 'action', action, object_name FROM actions WHERE unit IS NOT NULL AND t IS NOT NULL
+  UNION ALL
+  SELECT """ + _canonical_sql("equipment_id") + """, CAST(try_cast(scheduled_date AS DATE) AS TIMESTAMP),
+    'task', task_type || '/' || status, object_name
+  FROM sched_latest WHERE regexp_matches(scheduled_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+    AND try_cast(scheduled_date AS DATE) IS NOT NULL
+)
+SELECT unit, row_number() OVER (PARTITION BY unit ORDER BY t, source, ref), t, source, detail, ref
+FROM ev WHERE unit IS NOT NULL"""

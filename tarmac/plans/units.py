@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.ids import canonical_unit_id
+from tarmac.plans.reference_sql import GOLD_REFERENCE_CTES, _canonical_sql
 from tarmac.plans.batch import latest_objects_of
 from tarmac.plans.telemetry import latest_readings_of
 from tarmac.sources.tables import (fleet_units, schedule_uploads, technician_log_uploads,
@@ -72,3 +73,31 @@ def cross_source_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum(F.when(~is_null & ~is_exact & ~is_norm, n).otherwise(0)).alias("unmatched"))
             .select("source", *[F.col(c).cast("bigint") for c in
                                 ("rows", "null_id", "exact_match", "normalized_match", "unmatched")]))
+
+
+# -- reference SQL (DuckDB, over views named like the raw tables) ------------------------
+_SOURCES_SQL = GOLD_REFERENCE_CTES + """,
+sched_latest AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY object_name
+    ORDER BY last_modified DESC, upload_id DESC) AS rn FROM schedule_uploads) WHERE rn = 1
+), src AS (
+  SELECT 'telemetry' AS source, equipment_id FROM latest
+  UNION ALL SELECT 'technician_logs', equipment_id FROM log_latest
+  UNION ALL SELECT 'scheduling', equipment_id FROM sched_latest
+), canon AS (
+  SELECT source, equipment_id, """ + _canonical_sql("equipment_id") + """ AS canonical_id FROM src
+)
+"""
+NORMALIZED_IDS_SQL = _SOURCES_SQL + """
+SELECT source, equipment_id, canonical_id, count(*),
+  coalesce(canonical_id IN (SELECT equipment_id FROM fleet_units), false)
+FROM canon WHERE equipment_id IS NOT NULL GROUP BY ALL"""
+ID_AUDIT_SQL = _SOURCES_SQL + """,
+m AS (SELECT source, equipment_id IS NULL AS is_null,
+        equipment_id IN (SELECT equipment_id FROM fleet_units) AS exact,
+        canonical_id IN (SELECT equipment_id FROM fleet_units) AS canon_ok FROM canon)
+SELECT source, count(*), count(*) FILTER (WHERE is_null),
+  count(*) FILTER (WHERE NOT is_null AND coalesce(exact, false)),
+  count(*) FILTER (WHERE NOT is_null AND NOT coalesce(exact, false) AND coalesce(canon_ok, false)),
+  count(*) FILTER (WHERE NOT is_null AND NOT coalesce(exact, false) AND NOT coalesce(canon_ok, false))
+FROM m GROUP BY source"""

@@ -2,7 +2,9 @@
 
 import pytest
 
-from tarmac.plans import batch, gold, observability, telemetry
+from functools import partial
+
+from tarmac.plans import batch, contracts, gold, observability, telemetry, units
 from tests.compare import assert_same_rows, reference_rows
 
 CASES = [
@@ -75,3 +77,44 @@ OBSERVABILITY_CASES = [
 def test_observability_matches_reference(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(query(spark, data_dir).collect(), reference_rows(data_dir, sql))
+
+
+REPORT_CASES = [
+    (units.normalize_equipment_ids, units.NORMALIZED_IDS_SQL),
+    (units.cross_source_id_audit, units.ID_AUDIT_SQL),
+    (batch.technician_workload, batch.TECHNICIAN_WORKLOAD_SQL),
+    (partial(batch.units_without_open_task, as_of="2026-03-15"), batch.UNITS_WITHOUT_OPEN_TASK_SQL),
+    (gold.type_mismatch_report, gold.TYPE_MISMATCH_SQL),
+    (partial(gold.unit_staleness, as_of="2026-03-31T00:00:00Z"), gold.UNIT_STALENESS_SQL),
+    (gold.model_reliability, gold.MODEL_RELIABILITY_SQL),
+    (gold.temperature_anomalies, gold.TEMPERATURE_ANOMALIES_SQL),
+    (gold.fault_followup_by_unit, gold.FAULT_FOLLOWUP_SQL),
+    (gold.unit_event_timeline, gold.EVENT_TIMELINE_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", REPORT_CASES, ids=[getattr(c[0], "__name__", None) or c[0].func.__name__
+                                                         for c in REPORT_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_reports_match_reference(spark, request, folder, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, data_dir).collect(), reference_rows(data_dir, sql))
+
+
+AS_OF = "2026-03-31T00:00:00Z"
+CONTRACT_CASES = [
+    (contracts.check_row_count, contracts.CHECK_ROW_COUNT_SQL),
+    (contracts.check_missing, contracts.CHECK_MISSING_SQL),
+    (contracts.check_invalid_ids, contracts.CHECK_INVALID_IDS_SQL),
+    (partial(contracts.check_freshness, as_of=AS_OF), contracts.CHECK_FRESHNESS_SQL),
+    (partial(contracts.contract_telemetry_scan, as_of=AS_OF), contracts.CONTRACT_TELEMETRY_SCAN_SQL),
+    (contracts.contract_batch_scan, contracts.CONTRACT_BATCH_SCAN_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CONTRACT_CASES, ids=[getattr(c[0], "__name__", None) or c[0].func.__name__
+                                                           for c in CONTRACT_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_contracts_match_reference(spark, request, folder, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, data_dir).collect(), reference_rows(data_dir, sql))
