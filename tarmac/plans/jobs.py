@@ -22,7 +22,7 @@ from tarmac.operators.rules import FLAGS, add_rule_flags, side_column
 from tarmac.plans.contracts import batch_scan_of, telemetry_scan_of
 from tarmac.plans.batch import latest_objects_of
 from tarmac.plans.telemetry import (ARRIVAL_ORDER, LATEST_COLUMNS, READING_KEY, SILVER_COLUMNS,
-                                    silver_valid_of)
+                                    TELEMETRY_REFERENCE_CTES, silver_valid_of)
 from tarmac.session import work_location
 from tarmac.sources.snapshots import read_snapshot, remove_own_folder, write_snapshot
 from tarmac.sources.tables import (SCHEDULE_UPLOADS, TECHNICIAN_LOG_UPLOADS, TELEMETRY_MESSAGES,
@@ -345,3 +345,12 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main())
+
+
+# -- reference SQL (DuckDB, over views named like the raw tables) ------------------------
+SILVER_SIDES_SQL = TELEMETRY_REFERENCE_CTES + """
+SELECT CASE WHEN is_valid THEN 'valid' ELSE 'rejected' END, topic, kafka_partition, kafka_offset FROM flagged"""
+LANDED_UPLOADS_SQL = """
+SELECT 'technician_logs', upload_id, object_name, last_modified AT TIME ZONE 'UTC' FROM technician_log_uploads
+UNION ALL
+SELECT 'scheduling', upload_id, object_name, last_modified AT TIME ZONE 'UTC' FROM schedule_uploads"""

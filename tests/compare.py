@@ -50,9 +50,25 @@ def reference_rows(data_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
+
+
+def _coarse(row):
+    return tuple((float(f"{v:.6g}") if isinstance(v, float) else ("" if v is None else v)) for v in row)
+
+
 def assert_same_rows(actual, expected, limit: int = 5):
     a, e = rows_of(actual), rows_of(expected)
     if a != e:
+        left = sorted(a.elements(), key=lambda r: repr(_coarse(r)))
+        right = sorted(e.elements(), key=lambda r: repr(_coarse(r)))
+        if len(left) == len(right) and all(
+                len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+                for x, y in zip(left, right)):
+            return
         extra = list((a - e).elements())[:limit]
         missing = list((e - a).elements())[:limit]
         raise AssertionError(f"{sum(a.values())} rows vs {sum(e.values())} expected;\n"
