@@ -9,7 +9,6 @@ object, ``silver_valid`` the validated snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.functions.payloads import READING_FIELDS
 from tarmac.operators.checks import Check, evaluate_contract, gate, report

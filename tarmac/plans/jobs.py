@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.payloads import READING_FIELDS, encode_reading
-from tarmac.functions.times import parse_event_time
 from tarmac.operators.checks import enforce_gate, gate, report
-from tarmac.operators.latest import latest_by_key
-from tarmac.operators.messages import MESSAGE_ID, decoded_distinct, with_ingest_date
-from tarmac.operators.rules import FLAGS, add_rule_flags, side_column
+from tarmac.operators.messages import MESSAGE_ID, with_ingest_date
+from tarmac.operators.rules import FLAGS, side_column
 from tarmac.plans.contracts import batch_scan_of, telemetry_scan_of
 from tarmac.plans.batch import latest_objects_of
-from tarmac.plans.telemetry import (ARRIVAL_ORDER, LATEST_COLUMNS, READING_KEY, SILVER_COLUMNS,
-                                    TELEMETRY_REFERENCE_CTES, silver_valid_of)
+from tarmac.plans.telemetry import TELEMETRY_REFERENCE_CTES, silver_valid_of, versions_of
 from tarmac.session import work_location
 from tarmac.sources.snapshots import read_snapshot, remove_own_folder, write_snapshot
 from tarmac.sources.tables import (SCHEDULE_UPLOADS, TECHNICIAN_LOG_UPLOADS, TELEMETRY_MESSAGES,
@@ -65,17 +62,12 @@ def pin_snapshot(spark: SparkSession, path: str, schema: T.StructType = TELEMETR
 
 
 def _staged_rows(raw: DataFrame, on_unknown: str) -> DataFrame:
-    """Quarantined messages and flagged latest readings, with ``_side`` and ``ingest_date``."""
-    decoded = decoded_distinct(raw, keep_payload=True)
-    quarantine = (decoded.filter("is_corrupt")
-                  .select(*MESSAGE_ID, "broker_ts", "payload", "reason",
-                          F.lit("quarantine").alias("_side"), F.lit(1).cast("bigint").alias("_versions")))
-    latest = latest_by_key(decoded.filter(~F.col("is_corrupt")).select(*LATEST_COLUMNS),
-                           READING_KEY, ARRIVAL_ORDER, versions_as="_versions")
-    flagged = add_rule_flags(latest.withColumn("parsed_timestamp", parse_event_time("timestamp")))
-    flagged = flagged.withColumn("_side", F.coalesce(side_column(on_unknown), F.lit("dropped")))
-    staged = flagged.unionByName(quarantine, allowMissingColumns=True)
-    return with_ingest_date(staged)
+    """Quarantined messages and flagged latest readings, with ``_side`` and ``ingest_date``,
+    from one decode and one aggregation (see ``versions_of``)."""
+    v = versions_of(raw, keep_corrupt_payload=True)
+    side = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(
+        F.coalesce(side_column(on_unknown), F.lit("dropped")))
+    return with_ingest_date(v.withColumn("_side", side))
 
 
 def refresh_silver(spark: SparkSession, raw: DataFrame, locations: SilverLocations,

@@ -50,19 +50,33 @@ def quarantine_of(raw: DataFrame) -> DataFrame:
     return d.select(*MESSAGE_ID, "broker_ts", "payload", "reason")
 
 
+def versions_of(raw: DataFrame, keep_corrupt_payload: bool = False) -> DataFrame:
+    """Every distinct message reduced to the latest version of its reading key, in one pass.
+
+    Corrupt messages have no reading key, so they pass through last-write-wins as their own
+    rows (with ``reason`` set and, if asked, their raw payload); ``_versions`` counts the
+    messages merged into each row, so their sum is the number of distinct messages.  The
+    result carries the parsed time, the five rule flags and the verdict.
+    """
+    d = decoded_distinct(raw, keep_payload=keep_corrupt_payload)
+    cols = [*LATEST_COLUMNS, "reason"]
+    if keep_corrupt_payload:
+        d = d.withColumn("payload", F.when(F.col("is_corrupt"), F.col("payload")))
+        cols.append("payload")
+    latest = latest_by_key(d.select(*cols), READING_KEY, ARRIVAL_ORDER, versions_as="_versions")
+    return add_rule_flags(latest.withColumn("parsed_timestamp", parse_event_time("timestamp")))
+
+
 def run_summary_of(raw: DataFrame) -> DataFrame:
-    """Counts of one refresh, from two aggregations that share the decoded-message scan."""
-    decoded = decoded_distinct(raw)
-    msg = decoded.agg(F.count(F.lit(1)).alias("messages"),
-                      F.count_if("is_corrupt").alias("quarantined"))
-    flagged = flagged_latest_of(raw)
-    verdicts = flagged.agg(F.count(F.lit(1)).alias("total"),
-                           F.count_if(F.col("is_valid") == F.lit(True)).alias("valid"),
-                           F.count_if(F.coalesce(~F.col("is_valid"), F.lit(True))).alias("rejected"),
-                           F.count_if(F.col("is_valid").isNull()).alias("unknown"))
-    # Both sides are single-row aggregates, so this join is one row by one row.
-    return msg.crossJoin(verdicts).select("messages", "quarantined", "total", "valid",
-                                          "rejected", "unknown")
+    """Counts of one refresh from a single decode and a single aggregation."""
+    v = versions_of(raw)
+    good = F.col("reason").isNull()
+    return v.agg(F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("messages"),
+                 F.count_if(~good).alias("quarantined"),
+                 F.count_if(good).alias("total"),
+                 F.count_if(good & (F.col("is_valid") == F.lit(True))).alias("valid"),
+                 F.count_if(good & F.coalesce(~F.col("is_valid"), F.lit(True))).alias("rejected"),
+                 F.count_if(good & F.col("is_valid").isNull()).alias("unknown"))
 
 
 # -- public queries over a data folder ----------------------------------------------------

@@ -5,7 +5,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.operators.checks import Check, evaluate, gate
 from tarmac.operators.latest import latest_by_key
