@@ -246,3 +246,26 @@ CHECK_ROW_COUNT_SQL = _BATCH_CTES + "SELECT * EXCLUDE (scan) FROM (" + "\nUNION
 CHECK_FRESHNESS_SQL = _BATCH_CTES + "SELECT * EXCLUDE (scan) FROM (" + "\nUNION ALL\n".join(
     _check_rows_sql("latest", "bronze_telemetry",
                     [freshness_check("timestamp", "parsed_timestamp")], None)) + ")"
+BATCH_FRESHNESS_SQL = _BATCH_CTES + """
+SELECT 'technician_logs', 'freshness', 'timestamp', '<', 86400000000,
+  date_diff('microsecond', max(t), TIMESTAMP '2026-03-31 00:00:00'),
+  coalesce(date_diff('microsecond', max(t), TIMESTAMP '2026-03-31 00:00:00') < 86400000000, false)
+FROM actions
+UNION ALL
+SELECT 'scheduling', 'freshness', 'last_modified', '<', 86400000000,
+  date_diff('microsecond', max(last_modified AT TIME ZONE 'UTC'), TIMESTAMP '2026-03-31 00:00:00'),
+  coalesce(date_diff('microsecond', max(last_modified AT TIME ZONE 'UTC'), TIMESTAMP '2026-03-31 00:00:00') < 86400000000, false)
+FROM sched_latest"""
+QUALITY_GATE_SQL = _BATCH_CTES + """,
+r AS (""" + "\nUNION ALL\n".join(
+    _check_rows_sql("latest", "bronze_telemetry", _TEL_BEFORE + _TEL_AFTER, TELEMETRY_SCAN)
+    + [_SCHEMA_ROW_SQL.format(scan=f"'{TELEMETRY_SCAN}'")]
+    + _check_rows_sql("log_latest", "technician_logs", _LOG_CHECKS, BATCH_SCAN)
+    + _check_rows_sql("sched_latest", "scheduling", _SCHED_CHECKS, BATCH_SCAN)) + """)
+SELECT scan, count(*), count(*) FILTER (WHERE NOT passed), count(*) FILTER (WHERE NOT passed) = 0
+FROM r GROUP BY scan"""
+_SILVER_SCHEMA_ROW = (f"SELECT '{SILVER_SCAN}', 'silver_valid', 'schema', NULL, '=', 0, 0, true")
+CONTRACT_SILVER_SCAN_SQL = _BATCH_CTES + "\nUNION ALL\n".join(
+    [q.replace("'bronze_telemetry'", "'silver_valid'")
+     for q in _check_rows_sql("valid", "bronze_telemetry", _TEL_BEFORE + _TEL_AFTER, SILVER_SCAN)]
+    + [_SILVER_SCHEMA_ROW])

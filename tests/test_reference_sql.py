@@ -118,3 +118,21 @@ CONTRACT_CASES = [
 def test_contracts_match_reference(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(query(spark, data_dir).collect(), reference_rows(data_dir, sql))
+
+
+MORE_CASES = [
+    (observability.schema_drift_by_day, observability.SCHEMA_DRIFT_SQL),
+    (observability.dataset_profile, observability.DATASET_PROFILE_SQL),
+    (observability.daily_quality_history, observability.QUALITY_HISTORY_SQL),
+    (partial(contracts.batch_freshness_checks, as_of=AS_OF), contracts.BATCH_FRESHNESS_SQL),
+    (partial(contracts.quality_gate, as_of=AS_OF), contracts.QUALITY_GATE_SQL),
+    (partial(contracts.contract_silver_scan, as_of=AS_OF), contracts.CONTRACT_SILVER_SCAN_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE_CASES, ids=[getattr(c[0], "__name__", None) or c[0].func.__name__
+                                                       for c in MORE_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_more_reports_match_reference(spark, request, folder, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, data_dir).collect(), reference_rows(data_dir, sql))
