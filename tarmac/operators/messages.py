@@ -54,9 +54,25 @@ def decoded_distinct(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     return decode_messages(distinct_messages(raw), keep_payload=keep_payload)
 
 
-def readings(raw: DataFrame) -> DataFrame:
-    """Non-corrupt decoded distinct messages with ``parsed_timestamp`` (event time)."""
-    d = decoded_distinct(raw).filter(~F.col("is_corrupt"))
+def decoded_with_copies(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Every raw row decoded where it is read, redelivered copies included.
+
+    For last-write-wins this is enough: copies are whole-row equal, so they share both the
+    reading key and the arrival order and collapse in the same aggregation, with no
+    separate deduplication and no shuffle of payloads.
+    """
+    return decode_messages(spread_small_input(raw), keep_payload=keep_payload)
+
+
+def message_count(raw: DataFrame) -> DataFrame:
+    """One row: the number of distinct messages, from the three ID columns only."""
+    return raw.select(*MESSAGE_ID).distinct().agg(F.count(F.lit(1)).alias("messages"))
+
+
+def readings(raw: DataFrame, with_copies: bool = False) -> DataFrame:
+    """Non-corrupt decoded messages with ``parsed_timestamp`` (event time): one row per
+    distinct message, or per raw row when ``with_copies`` (for last-write-wins)."""
+    d = (decoded_with_copies(raw) if with_copies else decoded_distinct(raw)).filter(~F.col("is_corrupt"))
     return d.select(*MESSAGE_ID, "broker_ts", *READING_FIELDS,
                     parse_event_time("timestamp").alias("parsed_timestamp"),
                     "payload_keys")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tarmac.functions.payloads import READING_FIELDS, encode_reading
 from tarmac.operators.checks import enforce_gate, gate, report
-from tarmac.operators.messages import MESSAGE_ID, with_ingest_date
+from tarmac.operators.messages import MESSAGE_ID, message_count, with_ingest_date
 from tarmac.operators.rules import FLAGS, side_column
 from tarmac.plans.contracts import batch_scan_of, telemetry_scan_of
 from tarmac.plans.batch import latest_objects_of
@@ -83,7 +83,7 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, locations: SilverLocatio
     _staged_rows(raw, on_unknown).write.mode("overwrite").partitionBy("_side").parquet(stage)
     staged_schema = T.StructType(SILVER_REJECTED_SCHEMA.fields[:-1] + [
         T.StructField("payload", T.BinaryType()), T.StructField("reason", T.StringType()),
-        T.StructField("_versions", T.LongType()), T.StructField("ingest_date", T.DateType()),
+        T.StructField("ingest_date", T.DateType()),
         T.StructField("_side", T.StringType())])
     staged = read_snapshot(spark, stage, staged_schema)
     sides = {"valid": (locations.valid, SILVER_VALID_SCHEMA),
@@ -93,13 +93,12 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, locations: SilverLocatio
         rows = staged.filter(F.col("_side") == side).select(*[f.name for f in schema.fields])
         write_snapshot(rows, path, locations.fmt, partition_by=("ingest_date",))
     is_q = F.col("_side") == "quarantine"
-    summary = staged.agg(
-        F.coalesce(F.sum("_versions"), F.lit(0)).alias("messages"),
+    summary = message_count(raw).crossJoin(staged.agg(
         F.count_if(is_q).alias("quarantined"),
         F.count_if(~is_q).alias("total"),
         F.count_if(F.col("is_valid") == F.lit(True)).alias("valid"),
         F.count_if(~is_q & F.coalesce(~F.col("is_valid"), F.lit(True))).alias("rejected"),
-        F.count_if(~is_q & F.col("is_valid").isNull()).alias("unknown")).collect()[0]
+        F.count_if(~is_q & F.col("is_valid").isNull()).alias("unknown"))).collect()[0]
     remove_own_folder(spark, stage)
     return spark.createDataFrame([tuple(int(x) for x in summary)], SUMMARY_SCHEMA)
 

@@ -13,7 +13,8 @@ from tarmac.functions.payloads import READING_FIELDS, encode_reading
 from tarmac.functions.records import event_key
 from tarmac.functions.times import parse_event_time, wire_time
 from tarmac.operators.latest import latest_by_key
-from tarmac.operators.messages import MESSAGE_ID, decoded_distinct, readings
+from tarmac.operators.messages import (MESSAGE_ID, decoded_distinct, decoded_with_copies,
+                                       message_count, readings)
 from tarmac.operators.rules import FLAGS, add_rule_flags, rejected_rows, valid_rows
 from tarmac.sources.tables import telemetry_messages
 
@@ -26,7 +27,8 @@ SILVER_COLUMNS = (*LATEST_COLUMNS, "parsed_timestamp")
 # -- builders over a raw message DataFrame ------------------------------------------------
 def latest_readings_of(raw: DataFrame, with_parsed: bool = True) -> DataFrame:
     """Latest arrival per reading key (exact raw id and timestamp texts); null keys kept."""
-    latest = latest_by_key(readings(raw).select(*LATEST_COLUMNS), READING_KEY, ARRIVAL_ORDER)
+    latest = latest_by_key(readings(raw, with_copies=True).select(*LATEST_COLUMNS), READING_KEY,
+                           ARRIVAL_ORDER)
     if with_parsed:
         latest = latest.withColumn("parsed_timestamp", parse_event_time("timestamp"))
     return latest
@@ -54,29 +56,30 @@ def versions_of(raw: DataFrame, keep_corrupt_payload: bool = False) -> DataFrame
     """Every distinct message reduced to the latest version of its reading key, in one pass.
 
     Corrupt messages have no reading key, so they pass through last-write-wins as their own
-    rows (with ``reason`` set and, if asked, their raw payload); ``_versions`` counts the
-    messages merged into each row, so their sum is the number of distinct messages.  The
-    result carries the parsed time, the five rule flags and the verdict.
+    rows (with ``reason`` set and, if asked, their raw payload); redelivered copies collapse
+    in the same aggregation.  The result carries the parsed time, the five rule flags and
+    the verdict.
     """
-    d = decoded_distinct(raw, keep_payload=keep_corrupt_payload)
+    d = decoded_with_copies(raw, keep_payload=keep_corrupt_payload)
     cols = [*LATEST_COLUMNS, "reason"]
     if keep_corrupt_payload:
         d = d.withColumn("payload", F.when(F.col("is_corrupt"), F.col("payload")))
         cols.append("payload")
-    latest = latest_by_key(d.select(*cols), READING_KEY, ARRIVAL_ORDER, versions_as="_versions")
+    latest = latest_by_key(d.select(*cols), READING_KEY, ARRIVAL_ORDER)
     return add_rule_flags(latest.withColumn("parsed_timestamp", parse_event_time("timestamp")))
 
 
 def run_summary_of(raw: DataFrame) -> DataFrame:
-    """Counts of one refresh from a single decode and a single aggregation."""
+    """Counts of one refresh: one decode and aggregation, plus a count of message IDs."""
     v = versions_of(raw)
     good = F.col("reason").isNull()
-    return v.agg(F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("messages"),
-                 F.count_if(~good).alias("quarantined"),
-                 F.count_if(good).alias("total"),
-                 F.count_if(good & (F.col("is_valid") == F.lit(True))).alias("valid"),
-                 F.count_if(good & F.coalesce(~F.col("is_valid"), F.lit(True))).alias("rejected"),
-                 F.count_if(good & F.col("is_valid").isNull()).alias("unknown"))
+    counts = v.agg(F.count_if(~good).alias("quarantined"),
+                   F.count_if(good).alias("total"),
+                   F.count_if(good & (F.col("is_valid") == F.lit(True))).alias("valid"),
+                   F.count_if(good & F.coalesce(~F.col("is_valid"), F.lit(True))).alias("rejected"),
+                   F.count_if(good & F.col("is_valid").isNull()).alias("unknown"))
+    # Both sides are single-row aggregates.
+    return message_count(raw).crossJoin(counts)
 
 
 # -- public queries over a data folder ----------------------------------------------------
