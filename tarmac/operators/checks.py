@@ -84,14 +84,22 @@ class Check:
             return [F.lit(name in df.columns) for name in self.required]
         raise ValueError(f"unknown metric {self.metric!r}")
 
-    def observed_from(self, values: list[Column]) -> tuple[Column, Column]:
-        """(observed, column_name) from the aggregated values of ``aggregates``."""
+    def observed_from(self, values: list[Column], rows: Column) -> tuple[Column, Column]:
+        """(observed, column_name) from the aggregated values of ``aggregates``.
+
+        A check other than the row count cannot be evaluated on an empty dataset, so its
+        observed value is null there (and the check fails).
+        """
+        evaluable = rows > 0
         if self.metric == "schema":
             absent = F.filter(F.array(*[F.when(~v, F.lit(n)) for v, n in
                                         zip(values, self.required)]), lambda x: x.isNotNull())
-            return (F.size(absent).cast("bigint"),
-                    F.when(F.size(absent) > 0, F.array_join(absent, ",")))
-        return values[0].cast("bigint"), F.lit(self.column).cast("string")
+            return (F.when(evaluable, F.size(absent).cast("bigint")),
+                    F.when(evaluable & (F.size(absent) > 0), F.array_join(absent, ",")))
+        observed = values[0].cast("bigint")
+        if self.metric != "row_count":
+            observed = F.when(evaluable, observed)
+        return observed, F.lit(self.column).cast("string")
 
     def passed(self, observed: Column) -> Column:
         cmp = _COMPARATORS[self.comparator]
@@ -107,10 +115,11 @@ def evaluate(df: DataFrame, checks: list[Check], dataset: str, scan: str | None
         a = chk.aggregates(df)
         spans.append((len(aggs), len(a)))
         aggs.extend(a)
-    row = df.agg(*[a.alias(f"_a{i}") for i, a in enumerate(aggs)])
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *[a.alias(f"_a{i}") for i, a in enumerate(aggs)])
     structs = []
     for pos, (chk, (start, n)) in enumerate(zip(checks, spans)):
-        observed, column_name = chk.observed_from([F.col(f"_a{i}") for i in range(start, start + n)])
+        observed, column_name = chk.observed_from([F.col(f"_a{i}") for i in range(start, start + n)],
+                                                  F.col("_rows"))
         structs.append(F.struct(
             F.lit(position_offset + pos).alias("_pos"),
             F.lit(scan).cast("string").alias("scan"),

@@ -194,6 +194,8 @@ def _check_rows_sql(source: str, dataset: str, checks, scan: str | None,
             obs = f'date_diff(\'microsecond\', max("{col}"), {as_of_sql})'
         else:
             raise ValueError(c.metric)
+        if c.metric != "row_count":
+            obs = f"CASE WHEN count(*) > 0 THEN {obs} END"
         cmp = {"=": "=", ">": ">", "<": "<"}[c.comparator]
         name = f"'{c.column}'" if c.column else "NULL"
         out.append(f"SELECT {scan_sql} AS scan, '{dataset}' AS dataset, '{c.metric}' AS metric, "

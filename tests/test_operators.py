@@ -47,7 +47,9 @@ def test_checks_on_empty_and_absent(spark):
         Check("missing_count", "absent_col"), Check("invalid_count", "equipment_id"),
         Check("freshness", "ts", "<", 86_400_000_000, as_of="2026-03-31T00:00:00Z")])
     assert rep[("row_count", None)].observed == 0 and not rep[("row_count", None)].passed
-    assert rep[("missing_count", "equipment_id")].observed == 0
+    assert rep[("missing_count", "equipment_id")].observed is None
+    assert rep[("missing_count", "equipment_id")].passed is False
+    assert rep[("invalid_count", "equipment_id")].observed is None
     assert rep[("missing_count", "absent_col")].observed is None
     assert rep[("missing_count", "absent_col")].passed is False
     assert rep[("freshness", "ts")].observed is None and rep[("freshness", "ts")].passed is False
@@ -143,3 +145,16 @@ def test_sequence_numbers_match_brute_force(spark):
     pdf = pd.DataFrame(rows, columns=["id", "unit", "t"]).sort_values(["unit", "t", "id"])
     pdf["seq"] = pdf.groupby("unit").cumcount() + 1
     assert got == dict(zip(pdf.id, pdf.seq))
+
+
+def test_telemetry_scan_of_an_empty_topic_is_complete(spark):
+    from tarmac.plans.contracts import telemetry_scan_of
+    from tarmac.operators.checks import report
+    from tarmac.sources.tables import TELEMETRY_MESSAGES
+    empty = spark.createDataFrame([], TELEMETRY_MESSAGES)
+    rows = report(telemetry_scan_of(empty, "2026-03-31T00:00:00Z")).collect()
+    assert len(rows) == 9 and not any(r.passed for r in rows)
+    assert all(r.passed is False for r in rows)
+    assert {r.metric: r.observed for r in rows if r.metric in ("row_count", "schema", "freshness")} == {
+        "row_count": 0, "schema": None, "freshness": None}
+    assert all(r.observed is None for r in rows if r.metric in ("missing_count", "invalid_count"))
