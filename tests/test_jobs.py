@@ -152,3 +152,19 @@ def test_gated_batch_load_report(spark, sf0001, scratch):
                                       raise_on_failure=False)
     assert rep.count() == 12
     assert_same_rows(rep.collect(), again.collect())
+
+
+def test_quality_history_appends_new_days_only(spark, sf0001, scratch):
+    from tarmac.plans import observability
+    raw = telemetry_messages(spark, sf0001)
+    history = observability.daily_quality_history_of(raw)
+    early = history.filter(F.col("ingest_date") < F.lit("2026-03-15").cast("date"))
+    path = f"{scratch}/history"
+    n1 = observability.append_quality_history(spark, early, path)
+    files = set(spark.read.parquet(path).inputFiles())
+    n2 = observability.append_quality_history(spark, history, path)
+    n3 = observability.append_quality_history(spark, history, path)
+    assert n1 == early.count() and n1 + n2 == history.count() and n3 == 0
+    assert files <= set(spark.read.parquet(path).inputFiles())
+    stored = spark.read.parquet(path).select(*history.columns)
+    assert_same_rows(stored.collect(), history.collect())
