@@ -271,3 +271,16 @@ CONTRACT_SILVER_SCAN_SQL = _BATCH_CTES + "\nUNION ALL\n".join(
     [q.replace("'bronze_telemetry'", "'silver_valid'")
      for q in _check_rows_sql("valid", "bronze_telemetry", _TEL_BEFORE + _TEL_AFTER, SILVER_SCAN)]
     + [_SILVER_SCHEMA_ROW])
+
+
+def register_contract_views(spark: SparkSession, data_dir: str, as_of=None) -> list[str]:
+    """Register the three contract datasets under the names the contracts use, as temp views
+    (``bronze_telemetry`` with ``timestamp`` as the parsed instant, ``technician_logs``,
+    ``scheduling``), so checks can also be written as SQL over them."""
+    tel = bronze_telemetry(spark, data_dir).drop("timestamp").withColumnRenamed(
+        "parsed_timestamp", "timestamp")
+    views = {"bronze_telemetry": tel, "technician_logs": technician_logs(spark, data_dir),
+             "scheduling": scheduling(spark, data_dir)}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
