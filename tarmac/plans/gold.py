@@ -296,6 +296,21 @@ def unit_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
                       "detail", "ref")
 
 
+def unit_fault_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly fault share per unit (UTC weeks from Monday) and its change from the unit's
+    previous reporting week, to spot units whose reliability is degrading."""
+    from pyspark.sql import Window
+    v = _valid(spark, data_dir).filter(F.col("unit").isNotNull())
+    week = F.date_sub("day", (F.dayofweek("day") + 5) % 7)
+    g = (v.groupBy(F.col("unit").alias("equipment_id"), week.alias("week_start"))
+         .agg(F.count(F.lit(1)).alias("readings"), F.count_if("is_fault").alias("faults"))
+         .withColumn("fault_share", F.col("faults") / F.col("readings")))
+    # One row per unit and week: the window runs over the aggregated rows only.
+    prev = F.lag("fault_share").over(Window.partitionBy("equipment_id").orderBy("week_start"))
+    return g.select("equipment_id", "week_start", "readings", "faults", "fault_share",
+                    prev.alias("previous_share"), (F.col("fault_share") - prev).alias("share_change"))
+
+
 # -- reference SQL (DuckDB, over views named like the raw tables) ------------------------
 FAULT_COUNTS_SQL = GOLD_REFERENCE_CTES + """
 SELECT unit AS equipment_id, day, fault_code_clean, count(*) AS readings
@@ -405,3 +420,8 @@ sched_latest AS (
 )
 SELECT unit, row_number() OVER (PARTITION BY unit ORDER BY t, source, ref), t, source, detail, ref
 FROM ev WHERE unit IS NOT NULL"""
+UNIT_FAULT_RATE_TREND_SQL = GOLD_REFERENCE_CTES + """,
+w AS (SELECT unit, CAST(date_trunc('week', day) AS DATE) AS wk, count(*) AS n, count(fault_code_clean) AS f
+      FROM valid GROUP BY ALL)
+SELECT unit, wk, n, f, f / n, lag(f / n) OVER (PARTITION BY unit ORDER BY wk),
+  f / n - lag(f / n) OVER (PARTITION BY unit ORDER BY wk) FROM w"""

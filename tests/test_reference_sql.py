@@ -90,6 +90,7 @@ REPORT_CASES = [
     (gold.temperature_anomalies, gold.TEMPERATURE_ANOMALIES_SQL),
     (gold.fault_followup_by_unit, gold.FAULT_FOLLOWUP_SQL),
     (gold.unit_event_timeline, gold.EVENT_TIMELINE_SQL),
+    (gold.unit_fault_rate_trend, gold.UNIT_FAULT_RATE_TREND_SQL),
 ]
 
 
