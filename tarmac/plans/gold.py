@@ -14,8 +14,8 @@ from tarmac.functions.ids import canonical_unit_id, class_of_prefix, id_prefix
 from tarmac.functions.records import clean_fault_code, event_key, has_fault
 from tarmac.functions.times import (as_instant, parse_event_time, parse_iso_date, utc_date)
 from tarmac.operators.rules import RULE_FLAGS
-from tarmac.operators.sequences import (consecutive_gaps, gap_sessions, next_match,
-                                        sequence_numbers)
+from tarmac.operators.sequences import (consecutive_gaps, exact_median, gap_sessions,
+                                        next_match, sequence_numbers)
 from tarmac.plans.batch import latest_objects_of
 from tarmac.plans.reference_sql import GOLD_REFERENCE_CTES, _canonical_sql, _fault_clean_sql
 from tarmac.plans.telemetry import (flagged_latest_of, latest_readings_of, silver_rejected_of,
@@ -263,11 +263,13 @@ def maintenance_after_fault(spark: SparkSession, data_dir: str,
 
 def fault_followup_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit: faults, those followed by an action within 72 hours, median hours to it."""
-    m = maintenance_after_fault(spark, data_dir)
-    return (m.groupBy(canonical_unit_id("equipment_id").alias("equipment_id"))
-            .agg(F.count(F.lit(1)).alias("faults"),
-                 F.count("log_object").alias("followed_up"),
-                 F.median("hours_to_action").alias("median_hours"))
+    m = stage_table(maintenance_after_fault(spark, data_dir)
+                    .withColumn("unit", canonical_unit_id("equipment_id")), "fault-followup")
+    counts = (m.groupBy(F.col("unit").alias("equipment_id"))
+              .agg(F.count(F.lit(1)).alias("faults"), F.count("log_object").alias("followed_up")))
+    # Exact median without one task per unit; one row per unit, so the join is small.
+    med = exact_median(m, "unit", "hours_to_action", bucket_width=1.0, out="median_hours")
+    return (counts.join(med.withColumnRenamed("unit", "equipment_id"), "equipment_id", "left")
             .select("equipment_id", "faults", "followed_up",
                     (F.col("faults") - F.col("followed_up")).alias("unanswered"),
                     "median_hours"))

@@ -158,3 +158,16 @@ def test_telemetry_scan_of_an_empty_topic_is_complete(spark):
     assert {r.metric: r.observed for r in rows if r.metric in ("row_count", "schema", "freshness")} == {
         "row_count": 0, "schema": None, "freshness": None}
     assert all(r.observed is None for r in rows if r.metric in ("missing_count", "invalid_count"))
+
+
+@pytest.mark.parametrize("width", [0.5, 7.0, 1000.0])
+def test_exact_median_matches_brute_force(spark, width):
+    from tarmac.operators.sequences import exact_median
+    rnd = random.Random(5)
+    rows = [(rnd.choice("ABC"), rnd.choice([None, round(rnd.uniform(0, 72), 3), 5.0, 5.0]))
+            for _ in range(400)] + [("D", 1.0), ("E", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.median for r in exact_median(df, "g", "x", width).collect()}
+    want = pd.DataFrame(rows, columns=["g", "x"]).dropna().groupby("g")["x"].median().to_dict()
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
