@@ -76,7 +76,8 @@ def scheduling(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_scan_of(raw: DataFrame, as_of=None, scan: str = TELEMETRY_SCAN) -> DataFrame:
     """Nine-check telemetry report from one raw message snapshot."""
     latest = latest_readings_of(raw)
-    payloads = readings(raw)
+    # Key presence does not change with redelivered copies, so no deduplication is needed.
+    payloads = readings(raw, with_copies=True)
     before, schema, after = telemetry_checks(as_of)
     # One aggregation over the latest readings for eight checks, one over payload keys.
     return evaluate_contract([(latest, [*before, *after], "bronze_telemetry"),
@@ -130,7 +131,7 @@ def check_invalid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every one of the six reading keys must occur in some non-corrupt payload."""
-    payloads = readings(telemetry_messages(spark, data_dir))
+    payloads = readings(telemetry_messages(spark, data_dir), with_copies=True)
     return report(evaluate_contract([(payloads, [schema_check()], "bronze_telemetry")], None),
                   with_scan=False)
 
