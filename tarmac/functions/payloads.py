@@ -28,18 +28,6 @@ def _is_number_type(t: Column) -> Column:
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def payload_text(payload: Column | str) -> Column:
-    p = F.col(payload) if isinstance(payload, str) else payload
-    return p.cast("string")
-
-
-def payload_variant(payload: Column | str) -> Column:
-    """The payload's single top-level JSON value as a variant, null when it is not exactly one."""
-    arr = F.from_json(F.concat(F.lit("["), payload_text(payload), F.lit("]")),
-                      "array<variant>", _JSON_OPTIONS)
-    return F.when(F.size(arr) == 1, F.element_at(arr, 1))
-
-
 def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str = "") -> DataFrame:
     """Add the six reading fields, ``reason`` and ``payload_keys`` decoded from ``payload``.
 

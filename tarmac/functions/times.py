@@ -51,11 +51,6 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(m / F.lit(HOUR_US)) * F.lit(HOUR_US))
 
 
-def micros_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in microseconds (bigint)."""
-    return F.unix_micros(later) - F.unix_micros(earlier)
-
-
 def wire_time(ts: Column | str) -> Column:
     """Format an instant as ``yyyy-MM-ddTHH:mm:ss.ffffff+00:00`` in UTC; null stays null."""
     m = F.unix_micros(_col(ts))
