@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.payloads import READING_FIELDS, encode_reading
-from tarmac.operators.checks import enforce_gate, gate, report
+from tarmac.operators.checks import enforce_gate, evaluate_contract, gate, report
 from tarmac.operators.messages import MESSAGE_ID, message_count, with_ingest_date
 from tarmac.operators.rules import FLAGS, side_column
-from tarmac.plans.contracts import batch_scan_of, telemetry_scan_of
 from tarmac.plans.batch import latest_objects_of
+from tarmac.plans.contracts import TELEMETRY_SCAN, batch_scan_of, telemetry_checks
 from tarmac.plans.telemetry import TELEMETRY_REFERENCE_CTES, silver_valid_of, versions_of
 from tarmac.session import work_location
 from tarmac.sources.snapshots import read_snapshot, remove_own_folder, write_snapshot
@@ -61,37 +61,53 @@ def pin_snapshot(spark: SparkSession, path: str, schema: T.StructType = TELEMETR
     return spark.read.schema(schema).option("basePath", path).parquet(*files)
 
 
+PRESENCE_FLAGS = tuple(f"_has_{k}" for k in READING_FIELDS)
+
+
 def _staged_rows(raw: DataFrame, on_unknown: str) -> DataFrame:
-    """Quarantined messages and flagged latest readings, with ``_side`` and ``ingest_date``,
-    from one decode and one aggregation (see ``versions_of``)."""
-    v = versions_of(raw, keep_corrupt_payload=True)
+    """Quarantined messages and flagged latest readings, with ``_side``, ``ingest_date`` and
+    payload key presence, from one decode and one aggregation (see ``versions_of``)."""
+    v = versions_of(raw, keep_corrupt_payload=True, key_presence=True)
     side = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(
         F.coalesce(side_column(on_unknown), F.lit("dropped")))
     return with_ingest_date(v.withColumn("_side", side))
 
 
-def refresh_silver(spark: SparkSession, raw: DataFrame, locations: SilverLocations,
-                   on_unknown: str = "reject") -> DataFrame:
-    """Full refresh: quarantine, latest versions, validation, and all three snapshots replaced.
+_STAGED_SCHEMA = T.StructType(SILVER_REJECTED_SCHEMA.fields[:-1] + [
+    T.StructField("payload", T.BinaryType()), T.StructField("reason", T.StringType())]
+    + [T.StructField(f, T.BooleanType()) for f in PRESENCE_FLAGS]
+    + [T.StructField("ingest_date", T.DateType()), T.StructField("_side", T.StringType())])
 
-    Bronze is read, decoded and reduced once: the staged result is written to a work folder
-    partitioned by side, and each snapshot is then replaced from its part.  A rerun rebuilds
-    every snapshot from bronze, so it repairs snapshots a crash left inconsistent (an empty
-    side is still replaced).  Returns the one-row run summary.
-    """
+
+def _scan_of_staged(staged: DataFrame, as_of) -> DataFrame:
+    """The nine-check telemetry report from staged rows: the latest readings are the rows
+    that are not quarantined, and payload key presence travels in the ``_has_*`` flags."""
+    latest = staged.filter(F.col("_side") != "quarantine").withColumn(
+        "payload_keys", F.filter(F.array(*[F.when(F.col(f"_has_{k}"), F.lit(k)) for k in READING_FIELDS]),
+                                 lambda x: x.isNotNull()))
+    before, schema, after = telemetry_checks(as_of)
+    return report(evaluate_contract([(latest, [*before, schema, *after], "bronze_telemetry")],
+                                    TELEMETRY_SCAN))
+
+
+def _refresh(spark: SparkSession, raw: DataFrame, locations: SilverLocations, on_unknown: str,
+             scan: bool = False, as_of=None, gate_first: bool = False):
     stage = work_location(spark, "silver-stage")
     _staged_rows(raw, on_unknown).write.mode("overwrite").partitionBy("_side").parquet(stage)
-    staged_schema = T.StructType(SILVER_REJECTED_SCHEMA.fields[:-1] + [
-        T.StructField("payload", T.BinaryType()), T.StructField("reason", T.StringType()),
-        T.StructField("ingest_date", T.DateType()),
-        T.StructField("_side", T.StringType())])
-    staged = read_snapshot(spark, stage, staged_schema)
-    sides = {"valid": (locations.valid, SILVER_VALID_SCHEMA),
-             "rejected": (locations.rejected, SILVER_REJECTED_SCHEMA),
-             "quarantine": (locations.quarantine, QUARANTINE_SCHEMA)}
-    for side, (path, schema) in sides.items():
-        rows = staged.filter(F.col("_side") == side).select(*[f.name for f in schema.fields])
-        write_snapshot(rows, path, locations.fmt, partition_by=("ingest_date",))
+    staged = read_snapshot(spark, stage, _STAGED_SCHEMA)
+    rep = None
+    write = True
+    if scan:
+        rep = _materialize(spark, _scan_of_staged(staged, as_of))
+        if gate_first:
+            write = gate(rep).filter(~F.col("passed")).count() == 0
+    if write:
+        sides = {"valid": (locations.valid, SILVER_VALID_SCHEMA),
+                 "rejected": (locations.rejected, SILVER_REJECTED_SCHEMA),
+                 "quarantine": (locations.quarantine, QUARANTINE_SCHEMA)}
+        for side, (path, schema) in sides.items():
+            rows = staged.filter(F.col("_side") == side).select(*[f.name for f in schema.fields])
+            write_snapshot(rows, path, locations.fmt, partition_by=("ingest_date",))
     is_q = F.col("_side") == "quarantine"
     summary = message_count(raw).crossJoin(staged.agg(
         F.count_if(is_q).alias("quarantined"),
@@ -100,7 +116,27 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, locations: SilverLocatio
         F.count_if(~is_q & F.coalesce(~F.col("is_valid"), F.lit(True))).alias("rejected"),
         F.count_if(~is_q & F.col("is_valid").isNull()).alias("unknown"))).collect()[0]
     remove_own_folder(spark, stage)
-    return spark.createDataFrame([tuple(int(x) for x in summary)], SUMMARY_SCHEMA)
+    return spark.createDataFrame([tuple(int(x) for x in summary)], SUMMARY_SCHEMA), rep
+
+
+def refresh_silver(spark: SparkSession, raw: DataFrame, locations: SilverLocations,
+                   on_unknown: str = "reject") -> DataFrame:
+    """Full refresh: quarantine, latest versions, validation, and all three snapshots replaced.
+
+    Bronze is read, decoded and reduced once: the staged result is written to a work folder
+    partitioned by side, and each snapshot is then replaced from its part.  A rerun rebuilds
+    every snapshot from bronze, so it repairs snapshots a crash left inconsistent (an empty
+    side is still replaced).  Returns the one-row run summary.
+    """
+    return _refresh(spark, raw, locations, on_unknown)[0]
+
+
+def refresh_and_scan(spark: SparkSession, raw: DataFrame, locations: SilverLocations, as_of=None,
+                     gate_first: bool = False, on_unknown: str = "reject"):
+    """Refresh silver and evaluate the telemetry contract from the same single pass over
+    ``raw``; returns (summary, report).  With ``gate_first`` a failing report leaves every
+    snapshot untouched."""
+    return _refresh(spark, raw, locations, on_unknown, scan=True, as_of=as_of, gate_first=gate_first)
 
 
 def read_silver(spark: SparkSession, locations: SilverLocations) -> dict[str, DataFrame]:
@@ -229,19 +265,12 @@ def gated_telemetry_refresh_run(spark: SparkSession, bronze_path: str, locations
                                 raise_on_failure: bool = True) -> DataFrame:
     """Refresh silver, then scan the telemetry contract on the same bronze snapshot, and gate.
 
-    With ``gate_first`` the scan runs first and a failing gate leaves silver untouched.
-    The report is returned (and printed when the gate fails) before any error is raised.
+    Both come from one pass over the pinned snapshot.  With ``gate_first`` a failing gate
+    leaves silver untouched.  The report is returned (and printed when the gate fails)
+    before any error is raised.
     """
     raw = pin_snapshot(spark, bronze_path)
-    rep = None
-    if gate_first:
-        rep = _materialize(spark, report(telemetry_scan_of(raw, as_of)))
-        passed = gate(rep).filter(~F.col("passed")).count() == 0
-        if passed:
-            refresh_silver(spark, raw, locations)
-    else:
-        refresh_silver(spark, raw, locations)
-        rep = _materialize(spark, report(telemetry_scan_of(raw, as_of)))
+    _, rep = refresh_and_scan(spark, raw, locations, as_of, gate_first)
     if raise_on_failure:
         enforce_gate(rep)
     return rep

@@ -52,20 +52,30 @@ def quarantine_of(raw: DataFrame) -> DataFrame:
     return d.select(*MESSAGE_ID, "broker_ts", "payload", "reason")
 
 
-def versions_of(raw: DataFrame, keep_corrupt_payload: bool = False) -> DataFrame:
+def versions_of(raw: DataFrame, keep_corrupt_payload: bool = False,
+                key_presence: bool = False) -> DataFrame:
     """Every distinct message reduced to the latest version of its reading key, in one pass.
 
     Corrupt messages have no reading key, so they pass through last-write-wins as their own
     rows (with ``reason`` set and, if asked, their raw payload); redelivered copies collapse
     in the same aggregation.  The result carries the parsed time, the five rule flags and
-    the verdict.
+    the verdict.  With ``key_presence`` each row also carries ``_has_<field>``: whether any
+    non-corrupt payload merged into it had that top-level key, so a schema check over all
+    payloads can run on the reduced rows.
     """
     d = decoded_with_copies(raw, keep_payload=keep_corrupt_payload)
     cols = [*LATEST_COLUMNS, "reason"]
     if keep_corrupt_payload:
         d = d.withColumn("payload", F.when(F.col("is_corrupt"), F.col("payload")))
         cols.append("payload")
-    latest = latest_by_key(d.select(*cols), READING_KEY, ARRIVAL_ORDER)
+    if key_presence:
+        good = F.col("reason").isNull()
+        extra = {f"_has_{k}": F.bool_or(good & F.coalesce(F.array_contains("payload_keys", k), F.lit(False)))
+                 for k in READING_FIELDS}
+        latest = latest_by_key(d.select(*cols, "payload_keys"), READING_KEY, ARRIVAL_ORDER,
+                               row_columns=cols, extra_aggs=extra)
+    else:
+        latest = latest_by_key(d.select(*cols), READING_KEY, ARRIVAL_ORDER)
     return add_rule_flags(latest.withColumn("parsed_timestamp", parse_event_time("timestamp")))
 
 

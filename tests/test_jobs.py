@@ -168,3 +168,12 @@ def test_quality_history_appends_new_days_only(spark, sf0001, scratch):
     assert files <= set(spark.read.parquet(path).inputFiles())
     stored = spark.read.parquet(path).select(*history.columns)
     assert_same_rows(stored.collect(), history.collect())
+
+
+def test_scan_from_the_refresh_pass_equals_the_standalone_scan(spark, odd, scratch):
+    from tarmac.plans import contracts
+    raw = telemetry_messages(spark, odd)
+    summary, rep = jobs.refresh_and_scan(spark, raw, _locs(scratch), as_of="2026-03-31T00:00:00Z")
+    assert_same_rows(rep.collect(), contracts.contract_telemetry_scan(
+        spark, odd, as_of="2026-03-31T00:00:00Z").collect())
+    assert tuple(summary.collect()[0]) == tuple(telemetry.run_summary(spark, odd).collect()[0])
