@@ -146,3 +146,17 @@ def test_keys_and_codes(spark):
                    (None, None), (None, None)]
     codes = one_col(spark, [" low_oil", "OVERHEAT\n", "  ", "", None], clean_fault_code)
     assert codes == ["LOW_OIL", "OVERHEAT", None, None, None]
+
+
+def test_encode_query_round_trips_every_odd_reading(spark, odd):
+    from tarmac.functions.payloads import READING_FIELDS
+    from tarmac.plans import telemetry
+    from tests.compare import assert_same_rows
+    enc = telemetry.encode_readings_json(spark, odd)
+    back = with_decoded_payload(enc.select("topic", "kafka_partition", "kafka_offset", "json",
+                                           F.col("json").cast("binary").alias("payload")))
+    assert back.filter(F.col("reason").isNotNull()).count() == 0
+    assert back.select("json", encode_reading().alias("again")).filter("json <> again").count() == 0
+    decoded = telemetry.decode_telemetry_payloads(spark, odd).filter(~F.col("is_corrupt"))
+    assert_same_rows(back.select("topic", "kafka_partition", "kafka_offset", *READING_FIELDS).collect(),
+                     decoded.select("topic", "kafka_partition", "kafka_offset", *READING_FIELDS).collect())
