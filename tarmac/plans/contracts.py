@@ -9,13 +9,14 @@ object, ``silver_valid`` the validated snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.functions.payloads import READING_FIELDS
 from tarmac.operators.checks import Check, evaluate_contract, gate, report
 from tarmac.operators.messages import readings
 from tarmac.plans.batch import latest_objects_of
 from tarmac.plans.reference_sql import GOLD_REFERENCE_CTES
-from tarmac.plans.telemetry import latest_readings_of, silver_valid_of
+from tarmac.plans.telemetry import latest_readings_of, silver_valid_of, versions_of
 from tarmac.sources.tables import schedule_uploads, technician_log_uploads, telemetry_messages
 
 TELEMETRY_SCAN = "bronze_telemetry_quality_gate"
@@ -74,14 +75,22 @@ def scheduling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- scans over given DataFrames ----------------------------------------------------------
 def telemetry_scan_of(raw: DataFrame, as_of=None, scan: str = TELEMETRY_SCAN) -> DataFrame:
-    """Nine-check telemetry report from one raw message snapshot."""
-    latest = latest_readings_of(raw)
-    # Key presence does not change with redelivered copies, so no deduplication is needed.
-    payloads = readings(raw, with_copies=True)
+    """Nine-check telemetry report from one raw message snapshot, in one scan.
+
+    The latest readings carry, per reading key, whether any of its payloads had each of
+    the six keys, so the schema check and the eight row checks share one aggregation.
+    """
+    latest = versions_of(raw, key_presence=True).filter(F.col("reason").isNull())
+    return telemetry_scan_of_latest(latest, as_of, scan)
+
+
+def telemetry_scan_of_latest(latest: DataFrame, as_of=None, scan: str = TELEMETRY_SCAN) -> DataFrame:
+    """The nine checks over latest readings that carry ``_has_<field>`` key-presence flags."""
+    keys = F.filter(F.array(*[F.when(F.col(f"_has_{k}"), F.lit(k)) for k in READING_FIELDS]),
+                    lambda x: x.isNotNull())
     before, schema, after = telemetry_checks(as_of)
-    # One aggregation over the latest readings for eight checks, one over payload keys.
-    return evaluate_contract([(latest, [*before, *after], "bronze_telemetry"),
-                              (payloads, [schema], "bronze_telemetry")], scan)
+    return evaluate_contract([(latest.withColumn("payload_keys", keys),
+                               [*before, schema, *after], "bronze_telemetry")], scan)
 
 
 def batch_scan_of(logs: DataFrame, schedules: DataFrame, scan: str = BATCH_SCAN) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.payloads import READING_FIELDS, encode_reading
-from tarmac.operators.checks import enforce_gate, evaluate_contract, gate, report
+from tarmac.operators.checks import enforce_gate, gate, report
 from tarmac.operators.messages import MESSAGE_ID, message_count, with_ingest_date
 from tarmac.operators.rules import FLAGS, side_column
 from tarmac.plans.batch import latest_objects_of
-from tarmac.plans.contracts import TELEMETRY_SCAN, batch_scan_of, telemetry_checks
+from tarmac.plans.contracts import batch_scan_of, telemetry_scan_of_latest
 from tarmac.plans.telemetry import TELEMETRY_REFERENCE_CTES, silver_valid_of, versions_of
 from tarmac.session import work_location
 from tarmac.sources.snapshots import read_snapshot, remove_own_folder, write_snapshot
@@ -82,12 +82,7 @@ _STAGED_SCHEMA = T.StructType(SILVER_REJECTED_SCHEMA.fields[:-1] + [
 def _scan_of_staged(staged: DataFrame, as_of) -> DataFrame:
     """The nine-check telemetry report from staged rows: the latest readings are the rows
     that are not quarantined, and payload key presence travels in the ``_has_*`` flags."""
-    latest = staged.filter(F.col("_side") != "quarantine").withColumn(
-        "payload_keys", F.filter(F.array(*[F.when(F.col(f"_has_{k}"), F.lit(k)) for k in READING_FIELDS]),
-                                 lambda x: x.isNotNull()))
-    before, schema, after = telemetry_checks(as_of)
-    return report(evaluate_contract([(latest, [*before, schema, *after], "bronze_telemetry")],
-                                    TELEMETRY_SCAN))
+    return report(telemetry_scan_of_latest(staged.filter(F.col("_side") != "quarantine"), as_of))
 
 
 def _refresh(spark: SparkSession, raw: DataFrame, locations: SilverLocations, on_unknown: str,

@@ -171,3 +171,18 @@ def test_exact_median_matches_brute_force(spark, width):
     want = pd.DataFrame(rows, columns=["g", "x"]).dropna().groupby("g")["x"].median().to_dict()
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_plans_have_no_python_udf_and_scans_stay_single(spark, sf0001):
+    from tarmac.plans import contracts, gold
+    for df in (telemetry.silver_valid(spark, sf0001), gold.unit_activity_sessions(spark, sf0001),
+               gold.maintenance_after_fault(spark, sf0001)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PythonUDF" not in plan and "EvalPython" not in plan
+    for df, scans in ((contracts.contract_telemetry_scan(spark, sf0001, as_of="2026-03-31T00:00:00Z"), 1),
+                      (contracts.contract_batch_scan(spark, sf0001), 2)):
+        df.collect()
+        # An adaptive plan prints its final and its initial form; count the final one.
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("Scan parquet") == scans, plan
