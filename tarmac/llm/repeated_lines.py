@@ -41,10 +41,11 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
         "line-keys")
 
     in_document = Window.partitionBy("key", "doc_id").orderBy("text_hash", "pos")
-    repeated = (long_lines.repartitionByRange("key", "doc_id")
-                .withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
-                .groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-                .where(F.col("n_docs") >= min_docs))
+    firsts = (long_lines.repartitionByRange("key", "doc_id")
+              .withColumn("nth", F.row_number().over(in_document)).where("nth = 1"))
+    # kept as a table, so that the join below can split a line that very many documents hold
+    repeated = stage_table(firsts.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+                           .where(F.col("n_docs") >= min_docs), "repeated-lines")
     dropped = long_lines.join(repeated, "key").where("doc_id < last_doc")
     return (dropped.groupBy("doc_id", "text_hash", F.expr("pos div 64").alias("block"))
             .agg(F.expr("bit_or(shiftleft(1L, pos % 64))").alias("bits"))
