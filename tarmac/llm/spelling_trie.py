@@ -1,0 +1,133 @@
+"""An n-gram trie of byte sequences in compact, memory-mapped levels.
+
+Level k holds the n-grams of k bytes in order. Each is the number ``parent * 256 + byte``; these
+numbers rise, so they are stored in Elias-Fano form: low bits as they are, high bits in unary. An
+n-gram is found from its context: the parent's number gives the range in which the successor
+search looks for the next byte. Log probabilities and back-off weights are quantised to 16 bits.
+
+A word is spelled byte by byte, with empty bytes before it and a blank as its end.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+ORDER = 6
+_SCALE = 8191           # steps per unit of log10; reaches down to 1e-8
+
+
+def word_ngrams(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of full order in the spelled words, and their weighted counts."""
+    codes, lengths = _codes(words)
+    found, where = np.unique(codes, return_inverse=True)
+    return found, np.bincount(where, np.repeat(counts, lengths)).astype(np.int64)
+
+
+def _codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """One number of ORDER bytes for each byte of each word, and the bytes per word."""
+    spelled = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    place = np.arange(len(spelled)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    codes = spelled.copy()
+    for back in range(1, ORDER):
+        codes += np.where(place >= back, np.roll(spelled, back), 0) << (8 * back)
+    return codes, lengths
+
+
+def _quantised(logs: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(-logs * _SCALE), 0, 65535).astype(np.uint16)
+
+
+def build_levels(codes: np.ndarray, counts: np.ndarray) -> bytes:
+    """The trie of the n-grams of full order with these counts, as one block of bytes."""
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order].astype(float)
+    grams, sums = [codes], [counts]
+    for k in range(ORDER - 1, 0, -1):                       # shorter n-grams are suffixes of longer ones
+        short, where = np.unique(grams[0] & (256**k - 1), return_inverse=True)
+        grams.insert(0, short)
+        sums.insert(0, np.bincount(where, sums[0]))
+    for k in range(ORDER - 1, 0, -1):                       # contexts at the start of a word have no count
+        whole = np.union1d(grams[k - 1], grams[k] >> 8)
+        filled = np.zeros(len(whole))
+        filled[np.searchsorted(whole, grams[k - 1])] = sums[k - 1]
+        grams[k - 1], sums[k - 1] = whole, filled
+    parts, shorter = [], None
+    backoff = [np.ones(len(g)) for g in grams]
+    for k in range(ORDER):
+        if k == 0:
+            probability, keys = (sums[0] + 1) / (sums[0].sum() + 256), grams[0]
+        else:
+            parent = np.searchsorted(grams[k - 1], grams[k] >> 8)
+            total, kinds = np.bincount(parent, sums[k], len(grams[k - 1])), np.bincount(parent, sums[k] > 0, len(grams[k - 1]))
+            # n-grams that are only contexts have no suffix of their own
+            at = np.minimum(np.searchsorted(grams[k - 1], grams[k] & (256**k - 1)), len(shorter) - 1)
+            probability = (sums[k] + kinds[parent] * shorter[at]) / np.maximum(total + kinds, 1)[parent]
+            backoff[k - 1] = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
+            keys = parent * 256 + (grams[k] & 255)
+        shorter = probability
+        parts.append((keys, probability))
+    out = [np.array([ORDER], np.int64).tobytes()]
+    for (keys, probability), weight in zip(parts, backoff):
+        low_bits = max(0, int(np.log2((keys[-1] + 1) / len(keys))))
+        high = keys >> low_bits
+        unary = np.zeros(-(-(int(high[-1]) + 1 + len(keys)) // 8) * 8, np.uint8)
+        unary[high + np.arange(len(keys))] = 1
+        arrays = [np.packbits(unary), (keys & ((1 << low_bits) - 1)).astype(np.uint16),
+                  _quantised(np.log10(np.maximum(probability, 1e-8))), _quantised(np.log10(np.maximum(weight, 1e-8)))]
+        out.append(np.array([low_bits, len(keys), int(high[-1]) + 1, len(arrays[0])], np.int64).tobytes())
+        out += [a.tobytes() + bytes(-a.nbytes % 8) for a in arrays]
+    return b"".join(out)
+
+
+class Trie:
+    """Reads the levels from a memory-mapped file."""
+
+    def __init__(self, path: str):
+        data, at = np.memmap(path, np.uint8, "r"), 8
+        self.levels = []
+        for _ in range(ORDER):
+            low_bits, n, buckets, size = data[at:at + 32].view(np.int64)
+            at += 32
+            fields = []
+            for dtype, nbytes in ((np.uint8, size), (np.uint16, 2 * n), (np.uint16, 2 * n), (np.uint16, 2 * n)):
+                fields.append(data[at:at + nbytes].view(dtype))
+                at += nbytes + -nbytes % 8
+            ends = np.flatnonzero(np.unpackbits(fields[0]) == 0)[:buckets] - np.arange(buckets)
+            self.levels.append((low_bits, np.concatenate([[0], ends]), *fields[1:]))
+
+    def _find(self, level: int, parent: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The number of each context's successor ``byte``, or -1."""
+        low_bits, starts, lows, _, _ = self.levels[level]
+        key = np.maximum(parent, 0) * 256 + byte
+        high, low = key >> low_bits, key & ((1 << int(low_bits)) - 1)
+        inside = (parent >= 0) & (high < len(starts) - 1)
+        high = np.where(inside, high, 0)
+        first, end = starts[high], starts[high + 1]
+        last = end.copy()
+        while (open_ := first < last).any():
+            middle = (first + last) // 2
+            less = open_ & (lows[np.minimum(middle, len(lows) - 1)] < low)
+            first, last = np.where(less, middle + 1, first), np.where(open_ & ~less, middle, last)
+        hit = inside & (first < end) & (lows[np.minimum(first, len(lows) - 1)] == low)
+        return np.where(hit, first, -1)
+
+    def word_logs(self, words: list[bytes]) -> np.ndarray:
+        """log10 of the probability that each word is spelled, its end included."""
+        if not words:
+            return np.empty(0)
+        codes, lengths = _codes(words)
+        codes, where = np.unique(codes, return_inverse=True)
+        logs, open_ = np.zeros(len(codes)), np.arange(len(codes))
+        for k in range(ORDER - 1, -1, -1):                  # back off only where the n-gram is unknown
+            node = np.zeros(len(open_), np.int64)
+            for level in range(k + 1):
+                context, node = node, self._find(level, node, codes[open_] >> (8 * (k - level)) & 255)
+            known = node >= 0
+            logs[open_[known]] -= self.levels[k][3][node[known]] / _SCALE
+            if k:
+                weight = np.where(context >= 0, self.levels[k - 1][4][np.maximum(context, 0)], 0)
+                logs[open_[~known]] -= weight[~known] / _SCALE
+            open_ = open_[~known]
+        logs[open_] -= 8                                    # a byte that training never saw
+        return np.add.reduceat(logs[where], np.cumsum(lengths) - lengths)
