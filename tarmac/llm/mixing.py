@@ -1,21 +1,20 @@
 """Rates at which documents enter a training mix, so that domains reach their target weights.
 
-The domains come from labelled documents: ``toxic``, ``poor`` (low quality) and ``good``. A naive
-Bayes classifier over the words that tell them apart gives every document a share in each
-domain. Projected-gradient least squares then finds a rate between 0 and ``max_rate`` for each
+The domains come from labelled documents: ``toxic``, ``poor`` (low quality) and ``good``. Words that
+are much more frequent in a domain than elsewhere tell it. The labelled documents with as many
+telling words of each kind say how probable each domain is for a document. Projected-gradient least squares then finds a rate between 0 and ``max_rate`` for each
 document, such that the expected tokens of every domain match the targets. A step is one
 aggregation over slim rows; only one sum per domain reaches the driver.
 
 The classifier learns from at most ``sample`` labelled documents and keeps at most ``vocabulary``
-words. Everything else covers all documents. Defined results: a null or empty text has no tokens and the
-domains' prior shares; a document without known words gets the prior shares too; without
-labels every document is ``good``.
+telling words for a domain. Everything else covers all documents. Defined results: a null or empty text
+has no tokens and the shares of texts without telling words; without labels every document is
+``good``.
 """
 
 from __future__ import annotations
 
 import json
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,8 @@ from tarmac.llm.corpus import read_table
 from tarmac.sources.snapshots import stage_table
 
 DOMAINS = ("good", "poor", "toxic")
+TOLD = ("poor", "toxic")        # domains that are recognised by words of their own
+_MOST_HITS = 4
 TARGETS = {"good": 0.85, "poor": 0.15, "toxic": 0.0}
 
 
@@ -31,9 +32,15 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
 
 
-def learn_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary: int = 1000,
-                  min_docs: int = 15, min_ratio: float = 3.0) -> dict:
-    """Log prior of each domain and, for each telling word, its log likelihood ratios."""
+def _hits(words: Column, telling: dict[str, list[str]]) -> list[Column]:
+    """How many telling words of each domain a document has, up to ``_MOST_HITS``."""
+    texts = {d: F.from_json(F.lit(json.dumps(telling[d])), "array<string>") for d in TOLD}
+    return [F.least(F.size(F.array_intersect(words, texts[d])), F.lit(_MOST_HITS)).alias(f"{d}_hits") for d in TOLD]
+
+
+def learn_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary: int = 500,
+                  min_docs: int = 20, min_ratio: float = 5.0) -> dict:
+    """The telling words of each domain, and the domains' shares by how many of them a text has."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").otherwise("good")
     labelled = labels.where("quality is not null or toxic is not null").select("doc_id", domain.alias("domain"))
     share = min(1.0, sample / max(1, labelled.count()))
@@ -42,26 +49,28 @@ def learn_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000, voca
                         "labelled-words")
     sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     total = sum(sizes.values())
-    count = [F.sum(F.when(F.col("domain") == d, 1).otherwise(0)).alias(d) for d in DOMAINS]
-    words = known.select("domain", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), *count)
-    overall = (F.col("n") + 1) / (total + 2)
-    ratios = [F.log((F.col(d) + overall) / (sizes.get(d, 0) + 1) / overall) for d in DOMAINS]
-    telling = F.greatest(*(F.abs(r) for r in ratios))
-    top = (words.where(F.col("n") >= min_docs).where(telling >= math.log(min_ratio))
-           .orderBy(F.desc(telling * F.sqrt("n")), "word").limit(vocabulary).select("word", F.array(*ratios).alias("ratios")).collect())
-    prior = [math.log((sizes.get(d, 0) + (d == "good")) / (total + 1)) if sizes.get(d) or d == "good" else -50.0 for d in DOMAINS]
-    return {"prior": prior, "words": {r["word"]: list(r["ratios"]) for r in top}}
+    words = known.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(d) for d in TOLD)).where(F.col("n") >= min_docs)
+    telling = {}
+    for d in TOLD:
+        ratio = F.col(d) * total / (F.col("n") * max(1, sizes.get(d, 0)))
+        telling[d] = [r["word"] for r in words.where(ratio >= min_ratio).orderBy(F.desc(d), "word").limit(vocabulary)
+                      .select("word").collect()]
+    cells = known.select("domain", *_hits(F.col("words"), telling)).groupBy(*(f"{d}_hits" for d in TOLD)).agg(
+        *(F.count_if(F.col("domain") == d).alias(d) for d in DOMAINS)).collect()
+    prior = [(sizes.get(d, 0) + (d == "good")) / (total + 1) for d in DOMAINS]
+    shares = {}
+    for cell in cells:
+        n = sum(cell[d] for d in DOMAINS)
+        shares["-".join(str(cell[f"{d}_hits"]) for d in TOLD)] = [(cell[d] + p) / (n + 1) for d, p in zip(DOMAINS, prior)]
+    return {"telling": telling, "shares": shares, "prior": prior}
 
 
 def domain_shares(words: Column, model: dict) -> Column:
     """A document's share in each domain, from its words, as an array in the order of ``DOMAINS``."""
-    weights = F.from_json(F.lit(json.dumps(model["words"])), "map<string,array<double>>")
-    hits = F.transform(F.array_intersect(words, F.map_keys(weights)), lambda w: F.element_at(weights, w))
-    logits = F.aggregate(hits, F.array(*map(F.lit, model["prior"])),
-                         lambda total, ratios: F.zip_with(total, ratios, lambda x, y: x + y))
-    parts = F.transform(F.array(logits), lambda all_: F.transform(all_, lambda x: F.exp(x - F.array_max(all_))))
-    return F.transform(parts, lambda all_: F.transform(
-        all_, lambda x: x / F.aggregate(all_, F.lit(0.0), lambda total, y: total + y)))[0]
+    shares = F.from_json(F.lit(json.dumps(model["shares"])), "map<string,array<double>>")
+    cell = F.concat_ws("-", *(h.cast("string") for h in _hits(words, model["telling"])))
+    return F.coalesce(F.try_element_at(shares, cell), F.array(*map(F.lit, model["prior"])))
 
 
 def fit_rates(shares: DataFrame, targets: dict[str, float], max_rate: float = 1.0, steps: int = 30,
