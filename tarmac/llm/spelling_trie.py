@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-ORDER = 6
+ORDER = 5
 _SCALE = 8191           # steps per unit of log10; reaches down to 1e-8
 
 

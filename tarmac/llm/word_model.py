@@ -56,7 +56,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"block": block, "kind": _WORD, "item": _hashes(words), "n": counts})
             if counts.any():
                 seen = np.flatnonzero(counts)
-                codes, n = word_ngrams([words[i] for i in seen], counts[seen])
+                # each word once: the spelling has to fit new words, which resemble rare ones
+                codes, n = word_ngrams([words[i] for i in seen], np.ones(len(seen)))
                 yield pd.DataFrame({"block": block, "kind": _NGRAM, "item": codes, "n": n})
 
 
@@ -71,7 +72,7 @@ def _shared_file(spark: SparkSession, data: bytes) -> str:
     return name
 
 
-def score_texts(docs: DataFrame, max_ngrams: int = 4_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, max_ngrams: int = 1_000_000) -> DataFrame:
     """``docs`` (doc_id, text, held_out) with counts, the base score and the model's log10 score."""
     spark = docs.sparkSession
     row = F.monotonically_increasing_id()

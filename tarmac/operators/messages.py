@@ -11,34 +11,9 @@ from tarmac.functions.times import parse_event_time, utc_date
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the cluster has cores (a single small file)
-    over all cores before CPU-heavy decoding; a large input is left as it is."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def distinct_messages(raw: DataFrame) -> DataFrame:
-    """Collapse redelivered copies: one row per (topic, kafka_partition, kafka_offset).
-
-    Copies are whole-row equal and rare, so payloads are not shuffled to find them: the
-    message IDs seen more than once are found from the three ID columns alone (a column-
-    pruned scan and a hash aggregation), rows with any other ID pass straight through, and
-    only the duplicated messages are deduplicated.  The duplicate-ID side of both joins is
-    broadcast by adaptive execution only when its measured size is small; otherwise the
-    joins stay sort-merge joins.
-    """
-    ids = list(MESSAGE_ID)
-    raw = spread_small_input(raw)
-    repeated = (raw.groupBy(*ids).agg(F.count(F.lit(1)).alias("_copies"))
-                .filter(F.col("_copies") > 1).select(*ids))
-    once = raw.join(repeated, ids, "left_anti")
-    copies = raw.join(repeated, ids, "left_semi").distinct()
-    return once.unionByName(copies)
+    """Collapse redelivered copies: one row per (topic, kafka_partition, kafka_offset)."""
+    return raw.dropDuplicates(list(MESSAGE_ID))
 
 
 def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -50,8 +25,12 @@ def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFram
 
 
 def decoded_distinct(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Distinct messages of a raw topic table, decoded."""
-    return decode_messages(distinct_messages(raw), keep_payload=keep_payload)
+    """Distinct messages of a raw topic table, decoded.
+
+    Copies are whole-row equal, so they are decoded where they are read and collapse
+    afterwards: one scan and one shuffle of the decoded fields, without the payloads.
+    """
+    return distinct_messages(decode_messages(raw, keep_payload=keep_payload))
 
 
 def decoded_with_copies(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -61,7 +40,7 @@ def decoded_with_copies(raw: DataFrame, keep_payload: bool = False) -> DataFrame
     reading key and the arrival order and collapse in the same aggregation, with no
     separate deduplication and no shuffle of payloads.
     """
-    return decode_messages(spread_small_input(raw), keep_payload=keep_payload)
+    return decode_messages(raw, keep_payload=keep_payload)
 
 
 def message_count(raw: DataFrame) -> DataFrame:

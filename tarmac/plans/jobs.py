@@ -51,16 +51,6 @@ class SilverLocations:
     fmt: str = "parquet"
 
 
-def pin_snapshot(spark: SparkSession, path: str, schema: T.StructType = TELEMETRY_MESSAGES) -> DataFrame:
-    """Read exactly the files a location holds now, so later actions see the same snapshot
-    even while new files land."""
-    listed = read_parquet(spark, path, schema)
-    files = listed.inputFiles()
-    if not files or list(files) == [path] or all(not f.startswith(path.rstrip("/") + "/") for f in files):
-        return listed
-    return spark.read.schema(schema).option("basePath", path).parquet(*files)
-
-
 PRESENCE_FLAGS = tuple(f"_has_{k}" for k in READING_FIELDS)
 
 
@@ -162,7 +152,7 @@ def backfill_silver(spark: SparkSession, raw: DataFrame, locations: SilverLocati
     stage = work_location(spark, "silver-backfill")
     rows = _staged_rows(raw, "reject").filter(F.col("ingest_date").between(start, end))
     rows.write.mode("overwrite").partitionBy("_side").parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = read_snapshot(spark, stage, _STAGED_SCHEMA)
     for side, path, schema in (("valid", locations.valid, SILVER_VALID_SCHEMA),
                                ("rejected", locations.rejected, SILVER_REJECTED_SCHEMA)):
         new = staged.filter(F.col("_side") == side).select(*[f.name for f in schema.fields])
@@ -260,11 +250,12 @@ def gated_telemetry_refresh_run(spark: SparkSession, bronze_path: str, locations
                                 raise_on_failure: bool = True) -> DataFrame:
     """Refresh silver, then scan the telemetry contract on the same bronze snapshot, and gate.
 
-    Both come from one pass over the pinned snapshot.  With ``gate_first`` a failing gate
+    Both come from one pass over the files that the location holds when the run starts; an absent
+    location is an error and leaves silver as it is.  With ``gate_first`` a failing gate
     leaves silver untouched.  The report is returned (and printed when the gate fails)
     before any error is raised.
     """
-    raw = pin_snapshot(spark, bronze_path)
+    raw = read_existing(spark, bronze_path, TELEMETRY_MESSAGES)
     _, rep = refresh_and_scan(spark, raw, locations, as_of, gate_first)
     if raise_on_failure:
         enforce_gate(rep)
@@ -293,7 +284,7 @@ def _silver_locations(spark: SparkSession, fmt: str = "parquet") -> SilverLocati
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, on_unknown: str = "reject") -> DataFrame:
     """Full silver refresh of the folder's telemetry topic; returns the run summary."""
-    raw = pin_snapshot(spark, table_path(data_dir, "telemetry_messages"))
+    raw = read_existing(spark, table_path(data_dir, "telemetry_messages"), TELEMETRY_MESSAGES)
     return refresh_silver(spark, raw, _silver_locations(spark), on_unknown)
 
 

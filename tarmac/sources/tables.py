@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -59,12 +57,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    """Whether a location or glob pattern matches anything, by the file system Spark reads it from."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p)
+    return found is not None and len(found) > 0
+
+
+def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet that has to be there: a job that replaces its outputs must not take a
+    mistyped path for an empty input."""
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"no data at {path}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -177,3 +177,26 @@ def test_scan_from_the_refresh_pass_equals_the_standalone_scan(spark, odd, scrat
     assert_same_rows(rep.collect(), contracts.contract_telemetry_scan(
         spark, odd, as_of="2026-03-31T00:00:00Z").collect())
     assert tuple(summary.collect()[0]) == tuple(telemetry.run_summary(spark, odd).collect()[0])
+
+
+def test_refresh_from_an_absent_path_leaves_silver_as_it_is(spark, sf0001, scratch):
+    locs = _locs(scratch)
+    bronze = f"{sf0001}/telemetry_messages.parquet"
+    jobs.gated_telemetry_refresh_run(spark, bronze, locs, raise_on_failure=False)
+    before = jobs.read_silver(spark, locs)["valid"].count()
+    with pytest.raises(FileNotFoundError):
+        jobs.gated_telemetry_refresh_run(spark, bronze + "x", locs, raise_on_failure=False)
+    assert jobs.read_silver(spark, locs)["valid"].count() == before > 0
+    jobs.gated_telemetry_refresh_run(spark, f"{sf0001}/telemetry_mess*.parquet", locs, raise_on_failure=False)
+    assert jobs.read_silver(spark, locs)["valid"].count() == before
+
+
+def test_backfill_of_a_range_left_without_rows(spark, scratch):
+    locs = _locs(scratch)
+    schema = telemetry_messages(spark, "/nonexistent").schema
+    # Made-up messages: the only reading of 03-05 is corrected on 03-07.
+    payload = b'{"equipment_id": "TOW-001", "timestamp": "2026-03-04T10:00:00Z", "temperature_c": %s}'
+    v1 = (0, 1, dt.datetime(2026, 3, 5, 10), "t", None, bytearray(payload % b"50"))
+    v2 = (0, 2, dt.datetime(2026, 3, 7, 10), "t", None, bytearray(payload % b"60"))
+    jobs.refresh_silver(spark, spark.createDataFrame([v1], schema), locs)
+    assert jobs.backfill_silver(spark, spark.createDataFrame([v1, v2], schema), locs, "2026-03-05", "2026-03-05").count() == 0

@@ -186,3 +186,8 @@ def test_plans_have_no_python_udf_and_scans_stay_single(spark, sf0001):
         # An adaptive plan prints its final and its initial form; count the final one.
         plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert plan.count("Scan parquet") == scans, plan
+
+
+def test_decoding_distinct_messages_takes_one_scan_and_no_join(spark, sf0001):
+    plan = telemetry.decode_telemetry_payloads(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan") == 1 and plan.count("Exchange") == 1
