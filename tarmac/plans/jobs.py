@@ -23,7 +23,7 @@ from tarmac.plans.telemetry import TELEMETRY_REFERENCE_CTES, silver_valid_of, ve
 from tarmac.session import work_location
 from tarmac.sources.snapshots import read_snapshot, remove_own_folder, write_snapshot
 from tarmac.sources.tables import (SCHEDULE_UPLOADS, TECHNICIAN_LOG_UPLOADS, TELEMETRY_MESSAGES,
-                                   read_parquet, schedule_uploads, table_path,
+                                   read_existing, read_parquet, schedule_uploads, table_path,
                                    technician_log_uploads, telemetry_messages)
 
 _ID_FIELDS = [T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.IntegerType()),
