@@ -1,9 +1,10 @@
 """Telemetry payload codec: strict JSON decoding with a corruption reason, and encoding.
 
-Decoding runs entirely in the JVM: the payload text is wrapped as ``[payload]`` and parsed
-as ``array<variant>``, which rejects truncated text, trailing values and single-quoted
-strings, accepts the bare tokens NaN/Infinity/-Infinity, and keeps every JSON type so that
-a number sent as text can be told apart from a number.
+Decoding runs entirely in the JVM: the payload is parsed as the first of two array elements,
+the second of which holds a hash of the payload. Truncated, trailing or several values never
+leave exactly those two elements. The fields are read as variants, which accept the bare tokens
+NaN/Infinity/-Infinity and keep every JSON type, so that a number sent as text can be told
+apart from a number. Other keys are skipped, whatever they hold; of a repeated key the last counts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ NOT_UTF8, NOT_JSON, NOT_OBJECT, WRONG_TYPE = "not_utf8", "not_json", "not_object
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false",
                  "allowNumericLeadingZeros": "false", "allowNonNumericNumbers": "true"}
+_MARKED_OBJECTS = f"array<struct<_mark bigint, {', '.join(f'{f} variant' for f in READING_FIELDS)}>>"
 
 
 def _is_number_type(t: Column) -> Column:
@@ -37,51 +39,51 @@ def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str =
     (wrong value types included), for schema and drift checks.
 
     The work is split over successive projections so the parse runs once per row: Catalyst
-    does not merge a projection whose non-cheap output is used more than once above it.
+    does not merge a projection whose non-cheap output is used more than once above it. The
+    key names take a parse of their own, which is planned only where they are used.
     """
     base = df.columns
     text = F.col(payload).cast("string")
-    s = df.select(*base, text.alias("_text"))
-    s = s.select(*base, "_text",
-                 F.coalesce(F.is_valid_utf8("_text"), F.lit(True)).alias("_utf8"),
-                 F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")),
-                             "array<variant>", _JSON_OPTIONS).alias("_arr"))
-    s = s.select(*base, "_text", "_utf8",
-                 F.coalesce(F.size("_arr") == 1, F.lit(False)).alias("_parsed"),
-                 F.when(F.size("_arr") == 1, F.try_element_at("_arr", F.lit(1))).alias("_v"))
-    s = s.select(*base, "_text", "_utf8", "_parsed", "_v",
-                 F.try_variant_get("_v", "$", "map<string,variant>").alias("_obj"),
-                 *[F.schema_of_variant(F.try_variant_get("_v", f"$.{f}", "variant")).alias(f"_t_{f}")
-                   for f in READING_FIELDS])
-    bad_type = None
+    s = df.select(*base, text.alias("_text"), F.xxhash64(text).alias("_mark"))
+    s = s.select(*base, "_text", "_mark", F.from_json(
+        F.concat(F.lit("["), F.col("_text"), F.lit(',{"_mark":'), F.col("_mark").cast("string"), F.lit("}]")),
+        _MARKED_OBJECTS, _JSON_OPTIONS).alias("_arr"))
+    s = s.select(*base, "_text", "_mark", F.when(
+        (F.size("_arr") == 2) & (F.col("_arr")[1]["_mark"] == F.col("_mark")), F.col("_arr")[0]).alias("_obj"))
+    # What is no object may still be JSON; texts keep it whatever it holds.
+    whole = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit(","), F.col("_mark").cast("string"), F.lit("]")),
+                        "array<string>", _JSON_OPTIONS)
+    is_json = F.coalesce((F.size(whole) == 2) & (F.try_element_at(whole, F.lit(2)) == F.col("_mark").cast("string")),
+                         F.lit(False))
+    bad_type = F.lit(False)
     for f in READING_FIELDS:
-        t = F.col(f"_t_{f}")
+        t = F.schema_of_variant(F.col("_obj")[f])
         want = (t == "STRING") if f in TEXT_FIELDS else _is_number_type(t)
-        bad = ~(t.isNull() | (t == "VOID") | want)
-        bad_type = bad if bad_type is None else (bad_type | bad)
-    reason = (F.when(~F.col("_utf8"), F.lit(NOT_UTF8))
-              .when(~F.col("_parsed"), F.lit(NOT_JSON))
-              .when(F.col("_obj").isNull(), F.lit(NOT_OBJECT))
-              .when(bad_type, F.lit(WRONG_TYPE)))
-    s = s.select(*base, "_text", "_v", "_obj", reason.alias(f"{prefix}reason"))
+        bad_type = bad_type | ~(t.isNull() | (t == "VOID") | want)
+    reason = (F.when(~F.coalesce(F.is_valid_utf8("_text"), F.lit(True)), F.lit(NOT_UTF8))
+              .when(F.col("_obj").isNotNull(), F.when(bad_type, F.lit(WRONG_TYPE)))
+              .when(is_json, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)))
+    s = s.select(*base, "_text", "_obj", reason.alias(f"{prefix}reason"))
     good = F.col(f"{prefix}reason").isNull()
     fields = []
     for f in READING_FIELDS:
         if f in TEXT_FIELDS:
-            value = F.try_variant_get("_v", f"$.{f}", "string")
+            value = F.try_variant_get(F.col("_obj")[f], "$", "string")
         else:
             # A variant keeps -0.0 as a decimal zero; zeros are read again as a double to keep
             # the sign.
-            value = F.try_variant_get("_v", f"$.{f}", "double")
+            value = F.try_variant_get(F.col("_obj")[f], "$", "double")
             signed = F.from_json("_text", f"`{f}` double", _JSON_OPTIONS).getField(f)
             value = F.when(value == 0, signed).otherwise(value)
         fields.append(F.when(good, value).alias(f"{prefix}{f}"))
-    keys = F.when(good | (F.col(f"{prefix}reason") == WRONG_TYPE), F.map_keys("_obj"))
     # A one-row generator fences the decoded columns: filters on them stay above it instead
     # of being pushed down and inlined (the parse repeated) into one large predicate, while
     # filters on the input columns still reach the scan.
-    decoded = F.struct(*fields, F.col(f"{prefix}reason"), keys.alias(f"{prefix}payload_keys"))
-    return s.select(*base, F.inline(F.array(decoded)))
+    decoded = F.struct(*fields, F.col(f"{prefix}reason"))
+    keys = F.array_distinct(F.map_keys(F.from_json("_text", "map<string,string>", _JSON_OPTIONS)))
+    return (s.select(*base, "_text", F.inline(F.array(decoded)))
+            .withColumn(f"{prefix}payload_keys", F.when(good | (F.col(f"{prefix}reason") == WRONG_TYPE), keys))
+            .drop("_text"))
 
 
 def encode_reading(*cols: Column | str) -> Column:

@@ -160,3 +160,14 @@ def test_encode_query_round_trips_every_odd_reading(spark, odd):
     decoded = telemetry.decode_telemetry_payloads(spark, odd).filter(~F.col("is_corrupt"))
     assert_same_rows(back.select("topic", "kafka_partition", "kafka_offset", *READING_FIELDS).collect(),
                      decoded.select("topic", "kafka_partition", "kafka_offset", *READING_FIELDS).collect())
+
+
+def test_decoder_refuses_trailing_text_and_takes_repeated_keys(spark):
+    # payloads made up for the test
+    texts = ['{"equipment_id":"A"}] xyz', '{"equipment_id":"A"},"end"] x', '{"equipment_id":"A"} {}', '[1]', '',
+             '{"equipment_id":"A","diag":{"k":1,"k":2}}', '{"equipment_id":"A","equipment_id":"B"}', '{"equipment_id":7}']
+    df = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "i int, payload binary")
+    out = {r.i: r for r in with_decoded_payload(df).collect()}
+    assert [out[i].reason for i in range(8)] == ["not_json", "not_json", "not_json", "not_object", "not_json", None, None, "wrong_type"]
+    assert out[5].equipment_id == "A" and out[5].payload_keys == ["equipment_id", "diag"]
+    assert out[6].equipment_id == "B" and out[6].payload_keys == ["equipment_id"]
