@@ -28,15 +28,20 @@ MINUTE_US = 60_000_000
 HOUR_US = 60 * MINUTE_US
 
 
-def valid_readings_of(raw: DataFrame) -> DataFrame:
+def with_report_columns(silver: DataFrame) -> DataFrame:
     """Silver valid rows with ``unit`` (canonical ID), ``day`` (UTC) and fault columns."""
-    return (silver_valid_of(raw)
+    return (silver
             .withColumn("unit", canonical_unit_id("equipment_id"))
             .withColumn("day", utc_date("parsed_timestamp"))
             .withColumn("fault_code_clean", clean_fault_code("fault_code"))
             .withColumn("is_fault", has_fault("fault_code")))
 
 
+def valid_readings_of(raw: DataFrame) -> DataFrame:
+    """The valid readings of a raw topic table, with the columns that reports use."""
+    return with_report_columns(silver_valid_of(raw))
+
+
 def _valid(spark, data_dir, staged: bool = False) -> DataFrame:
     """Valid readings of a folder's topic; ``staged`` writes them once for reports whose plan
     reads them in several branches (as a gold job reading the silver table would)."""
@@ -51,14 +56,22 @@ def _registry(spark, data_dir) -> DataFrame:
 
 def fault_counts_by_unit_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault readings per canonical unit, UTC day and cleaned fault code."""
-    v = _valid(spark, data_dir).filter("is_fault")
+    return fault_counts_of(_valid(spark, data_dir))
+
+
+def fault_counts_of(valid: DataFrame) -> DataFrame:
+    v = valid.filter("is_fault")
     return (v.groupBy(F.col("unit").alias("equipment_id"), "day", "fault_code_clean")
             .agg(F.count(F.lit(1)).alias("readings")))
 
 
 def fleet_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per equipment class (from the ID prefix) and UTC day: volume, units, temperatures."""
-    v = _valid(spark, data_dir).withColumn("equipment_class",
+    return fleet_days_of(_valid(spark, data_dir))
+
+
+def fleet_days_of(valid: DataFrame) -> DataFrame:
+    v = valid.withColumn("equipment_class",
                                            class_of_prefix(id_prefix("equipment_id")))
     return (v.groupBy("equipment_class", "day")
             .agg(F.count(F.lit(1)).alias("readings"),
@@ -71,7 +84,11 @@ def fleet_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per canonical unit and UTC day of valid readings."""
-    v = _valid(spark, data_dir)
+    return unit_days_of(_valid(spark, data_dir))
+
+
+def unit_days_of(valid: DataFrame) -> DataFrame:
+    v = valid
     return (v.groupBy(F.col("unit").alias("equipment_id"), "day")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.min("parsed_timestamp").alias("first_reading"),
@@ -153,7 +170,11 @@ def unit_staleness(spark: SparkSession, data_dir: str, as_of=None,
 
 def mean_time_between_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit with faults: distinct fault times, first and last, mean hours between them."""
-    f = _valid(spark, data_dir).filter("is_fault AND unit IS NOT NULL")
+    return time_between_faults_of(_valid(spark, data_dir))
+
+
+def time_between_faults_of(valid: DataFrame) -> DataFrame:
+    f = valid.filter("is_fault AND unit IS NOT NULL")
     g = (f.groupBy(F.col("unit").alias("equipment_id"))
          .agg(F.count_distinct("parsed_timestamp").alias("faults"),
               F.min("parsed_timestamp").alias("first_fault"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tarmac.functions.payloads import READING_FIELDS, encode_reading
 from tarmac.operators.checks import enforce_gate, gate, report
 from tarmac.operators.messages import MESSAGE_ID, message_count, with_ingest_date
 from tarmac.operators.rules import FLAGS, side_column
+from tarmac.plans import gold
 from tarmac.plans.batch import latest_objects_of
 from tarmac.plans.contracts import batch_scan_of, telemetry_scan_of_latest
 from tarmac.plans.telemetry import TELEMETRY_REFERENCE_CTES, silver_valid_of, versions_of
@@ -276,6 +278,35 @@ def gated_batch_load_run(spark: SparkSession, logs: DataFrame, schedules: DataFr
     return rep
 
 
+GOLD_TABLES = {
+    "unit_daily_summary": gold.unit_days_of,
+    "fleet_daily_metrics": gold.fleet_days_of,
+    "fault_counts_by_unit_day": gold.fault_counts_of,
+    "mean_time_between_faults": gold.time_between_faults_of,
+}
+
+
+def refresh_gold(spark: SparkSession, silver_valid_path: str, gold_path: str) -> DataFrame:
+    """Replace the gold tables below ``gold_path`` from the stored silver valid snapshot.
+
+    Returns the rows and readings (or faults) of each table and day as read back. An absent
+    silver location is an error and leaves gold as it is.
+    """
+    valid = gold.with_report_columns(read_existing(spark, silver_valid_path, SILVER_VALID_SCHEMA))
+    totals = []
+    for name, build in GOLD_TABLES.items():
+        table = build(valid)
+        write_snapshot(table, f"{gold_path}/{name}")
+        stored = read_snapshot(spark, f"{gold_path}/{name}", table.schema)
+        by_day = "day" in stored.columns
+        counted = (stored.groupBy("day") if by_day else stored).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum("readings" if "readings" in stored.columns else "faults"), F.lit(0)).alias("readings"))
+        totals.append(counted.select(F.lit(name).alias("gold_table"), F.col("day") if by_day else F.lit(None).cast("date").alias("day"),
+                                     "rows", "readings"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 # -- queries over a data folder (outputs go to fresh work folders) ---------------------------
 def _silver_locations(spark: SparkSession, fmt: str = "parquet") -> SilverLocations:
     root = work_location(spark, "silver")
@@ -288,6 +319,14 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, on_unknown: str = "reje
     return refresh_silver(spark, raw, _silver_locations(spark), on_unknown)
 
 
+def refresh_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver refreshed from the folder's topic, then the gold tables from the stored silver."""
+    raw = read_existing(spark, table_path(data_dir, "telemetry_messages"), TELEMETRY_MESSAGES)
+    silver = _silver_locations(spark)
+    refresh_silver(spark, raw, silver)
+    return refresh_gold(spark, silver.valid, work_location(spark, "gold"))
+
+
 def export_silver_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver valid exported as JSON Lines and read back."""
     return export_valid_json(spark, telemetry_messages(spark, data_dir),

@@ -24,6 +24,8 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
                    partition_by: Sequence[str] = (), mode: str = "overwrite",
                    dynamic_partitions: bool = False) -> None:
     """Replace (or append to) a snapshot location in one write job."""
+    if partition_by:        # one well-sized file or a few for each partition, not one from every task
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

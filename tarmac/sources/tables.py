@@ -43,11 +43,26 @@ FLEET_UNITS = T.StructType([
     T.StructField("retired_on", T.DateType()),
 ])
 
+SERVICE_INTERVALS = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("service_action", T.StringType()),
+    T.StructField("interval_hours", T.IntegerType()),
+])
+
+HOUR_METER_READINGS = T.StructType([
+    T.StructField("reading_id", T.LongType()),
+    T.StructField("equipment_id", T.StringType()),
+    T.StructField("read_at", T.TimestampType()),
+    T.StructField("meter_hours", T.LongType()),
+])
+
 SCHEMAS = {
     "telemetry_messages": TELEMETRY_MESSAGES,
     "technician_log_uploads": TECHNICIAN_LOG_UPLOADS,
     "schedule_uploads": SCHEDULE_UPLOADS,
     "fleet_units": FLEET_UNITS,
+    "service_intervals": SERVICE_INTERVALS,
+    "hour_meter_readings": HOUR_METER_READINGS,
 }
 
 
@@ -79,7 +94,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the four raw tables by name from a data folder."""
+    """Read one of the raw tables by name from a data folder."""
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
@@ -97,3 +112,11 @@ def schedule_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fleet_units")
+
+
+def service_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_intervals")
+
+
+def hour_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "hour_meter_readings")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("telemetry_messages", "technician_log_uploads", "schedule_uploads", "fleet_units")
+TABLES = ("telemetry_messages", "technician_log_uploads", "schedule_uploads", "fleet_units", "service_intervals", "hour_meter_readings")
 
 
 def _norm(v):
