@@ -2,9 +2,10 @@
 
 The domains come from labelled documents: ``toxic``, ``poor`` (low quality) and ``good``. Words that
 are much more frequent in a domain than elsewhere tell it. The labelled documents with as many
-telling words of each kind say how probable each domain is for a document. Projected-gradient least squares then finds a rate between 0 and ``max_rate`` for each
-document, such that the expected tokens of every domain match the targets. A step is one
-aggregation over slim rows; only one sum per domain reaches the driver.
+telling words of each kind say how probable each domain is for a document. Projected-gradient
+least squares then finds a rate between 0 and ``max_rate`` for each document, such that the
+expected tokens of every domain match the targets. Documents with equal shares get equal rates,
+so a step is one aggregation over the distinct shares; only one sum per domain reaches the driver.
 
 The classifier learns from at most ``sample`` labelled documents and keeps at most ``vocabulary``
 telling words for a domain. Everything else covers all documents. Defined results: a null or empty text
@@ -49,8 +50,8 @@ def learn_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000, voca
                         "labelled-words")
     sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     total = sum(sizes.values())
-    words = known.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(d) for d in TOLD)).where(F.col("n") >= min_docs)
+    words = stage_table(known.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(d) for d in TOLD)).where(F.col("n") >= min_docs), "word-domains")
     telling = {}
     for d in TOLD:
         ratio = F.col(d) * total / (F.col("n") * max(1, sizes.get(d, 0)))
@@ -79,7 +80,8 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], max_rate: float = 1.
 
     The mix is as large as it gets when the domain with the largest target is used up once.
     """
-    sums = lambda rate: shares.agg(*(F.coalesce(F.sum(rate * F.col(d) * F.col("tokens")), F.lit(0.0)).alias(d) for d in DOMAINS)).first()
+    groups = stage_table(shares.groupBy(*DOMAINS).agg(F.sum("tokens").alias("tokens")), "equal-shares")
+    sums = lambda rate: groups.agg(*(F.coalesce(F.sum(rate * F.col(d) * F.col("tokens")), F.lit(0.0)).alias(d) for d in DOMAINS)).first()
     have = sums(F.lit(1.0))
     main = max(DOMAINS, key=targets.get)
     total = have[main] / targets[main]
