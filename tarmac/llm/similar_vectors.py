@@ -7,11 +7,13 @@ a pair of tiles the leading components are multiplied first. What the rest can a
 by the product of the suffix norms; vectors that cannot reach the threshold with any partner drop
 out before the full product in double precision.
 
-A task holds two tiles. It returns one row per linked vector, never the pairs themselves.
+Equal vectors are compared once and counted as often as they occur, so a vector that many rows
+share fills no tiles. A task holds two tiles. It returns one row per linked vector, never the
+pairs themselves.
 
 Defined results: a vector that is null, zero or has a null or non-finite component is linked with
-nothing, and so are vectors of another length than the most common one with each other. Repeated
-rows are linked with each other.
+nothing, and so are vectors of another length than the most common one with each other, and rows
+without a ``vec_id``. Repeated rows are linked with each other.
 """
 
 from __future__ import annotations
@@ -78,25 +80,27 @@ def _lowest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id for every row of ``vectors`` (vec_id, embedding)."""
-    sound = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    named = F.col("vec_id").isNotNull()
+    sound = F.coalesce(named & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0), F.lit(False))
     usable = vectors.where(sound).select("vec_id", "embedding", F.size("embedding").alias("size"))
     common = usable.groupBy("size").count().orderBy(F.desc("count"), "size").first()
     nothing = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if common is None:
         return nothing
-    usable = usable.where(F.col("size") == common["size"]).drop("size")
-    axes = _principal_axes(usable, common["size"])
+    keys = {"high": F.xxhash64("embedding"), "low": F.xxhash64(F.lit(1), "embedding")}
+    distinct = stage_table(usable.where(F.col("size") == common["size"]).groupBy("embedding")
+                           .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).withColumns(keys), "distinct-vectors")
+    axes = _principal_axes(distinct, common["size"])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(first=_unit(batch["embedding"]) @ axes[:, 0] if len(batch) else np.empty(0))
 
-    item = usable.schema["embedding"].dataType.simpleString()
-    placed = usable.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        place, f"vec_id long, embedding {item}, row long, first double")
-    tiles = -(-common["count"] // TILE_ROWS)
-    tiled = stage_table(placed.repartitionByRange(tiles, "first", "row").withColumn("tile", F.spark_partition_id()), "vector-tiles")
+    item = distinct.schema["embedding"].dataType.simpleString()
+    placed = distinct.mapInPandas(place, f"embedding {item}, vec_id long, copies long, high long, low long, first double")
+    tiles = -(-distinct.count() // TILE_ROWS)
+    tiled = stage_table(placed.repartitionByRange(tiles, "first", "high").withColumn("tile", F.spark_partition_id()), "vector-tiles")
     reach = float(np.sqrt(2 - 2 * threshold)) + _SLACK
     spans = sorted((r["tile"], r["low"], r["high"]) for r in tiled.groupBy("tile").agg(
         F.min("first").alias("low"), F.max("first").alias("high")).collect())
@@ -107,13 +111,13 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         for other in range(tile, end + 1):
             earliest.setdefault(other, tile)
     near = vectors.sparkSession.createDataFrame([(t, earliest[t], last[t]) for t in last], "tile int, earliest int, last int")
-    paired = tiled.join(near, "tile").select("vec_id", "row", "embedding", "tile", F.explode(F.sequence("earliest", "last")).alias("other"))
+    paired = tiled.join(near, "tile").select(*distinct.columns, "tile", F.explode(F.sequence("earliest", "last")).alias("other"))
     paired = paired.select("*", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sides = [group[group["tile"] == t] for t in (group["i"].iloc[0], group["j"].iloc[0])]
         if not len(sides[0]) or not len(sides[1]):
-            return pd.DataFrame({"row": [], "vec_id": [], "n_links": [], "lowest": []}).astype(np.int64)
+            return pd.DataFrame({"high": [], "low": [], "vec_id": [], "n_links": [], "lowest": []}).astype(np.int64)
         units = [_unit(s["embedding"]) @ axes for s in sides]
         rows, columns, linked = _links(*units, threshold)
         same = sides[0]["tile"].iloc[0] == sides[1]["tile"].iloc[0]
@@ -121,18 +125,24 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
             linked &= rows[:, None] != columns[None, :]
         sides = [sides[0].iloc[rows], sides[1].iloc[columns]]
         lowest = _lowest_reachable(linked, *(s["vec_id"].to_numpy() for s in sides))
-        found = [pd.DataFrame({"row": s["row"], "vec_id": s["vec_id"], "n_links": linked.sum(axis=axis), "lowest": low})
-                 for s, axis, low in zip(sides, (1, 0), lowest)]
+        copies = [s["copies"].to_numpy() for s in sides]
+        found = [s[["high", "low", "vec_id"]].assign(n_links=n, lowest=low)
+                 for s, n, low in zip(sides, (linked @ copies[1], copies[0] @ linked), lowest)]
         found = found[0] if same else pd.concat(found)
         return found[found["n_links"] > 0]
 
-    found = stage_table(paired.groupBy("i", "j").applyInPandas(compare, "row long, vec_id long, n_links long, lowest long"), "vector-links")
+    found = stage_table(paired.groupBy("i", "j").applyInPandas(
+        compare, "high long, low long, vec_id long, n_links long, lowest long"), "vector-links")
     parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("lowest").alias("b")))
-    counts = found.groupBy("row", "vec_id").agg(F.sum("n_links").alias("n_links")).groupBy("vec_id").agg(F.max("n_links").alias("n_links"))
-    return (nothing.select("vec_id").join(counts, "vec_id", "left")
-            .join(parts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    others = found.groupBy("high", "low").agg(F.sum("n_links").alias("others"))
+    judged = (distinct.select("vec_id", "copies", "high", "low").join(others, ["high", "low"], "left")
+              .join(parts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+              .select("high", "low", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+                      F.coalesce("component", "vec_id").alias("component_id")))
+    return (vectors.select("vec_id", *(F.when(named, key).alias(name) for name, key in keys.items()))
+            .join(judged, ["high", "low"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id")))
+                    F.coalesce("component_id", "vec_id").alias("component_id")))
 
 
 def near_copies_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

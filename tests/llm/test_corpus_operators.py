@@ -146,7 +146,7 @@ def test_vector_links_match_brute_force(spark):
     unit = np.array([np.array(v) / np.linalg.norm(v) for v in vectors])
     linked = unit @ unit.T >= 0.9
     odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0]]
-    rows = [(i, v) for i, v in enumerate(vectors + odd)]
+    rows = [(i, v) for i, v in enumerate(vectors + odd)] + [(None, vectors[0])]
     out = {r.vec_id: r for r in similar_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     lowest = np.arange(300)
     for _ in range(300):
@@ -154,6 +154,7 @@ def test_vector_links_match_brute_force(spark):
     assert [out[i].n_links for i in range(300)] == (linked.sum(axis=1) - 1).tolist()
     assert [out[i].component_id for i in range(300)] == lowest.tolist()
     assert all(out[i].n_links == 0 and out[i].component_id == i for i in range(300, 305))
+    assert (out[None].n_links, out[None].component_id) == (0, None)
 
 
 def test_questions_are_found_with_other_numbers_and_names(spark):
