@@ -86,6 +86,13 @@ def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str =
             .drop("_text"))
 
 
+def number_under(text: Column, key: str) -> Column:
+    """The number (NaN and infinities included) that a JSON object holds under a top-level key, as a
+    double; null for an absent key and for any other type."""
+    value = F.from_json(text, f"`{key}` variant", _JSON_OPTIONS).getField(key)
+    return F.when(_is_number_type(F.schema_of_variant(value)), F.try_variant_get(value, "$", "double"))
+
+
 def encode_reading(*cols: Column | str) -> Column:
     """Encode the six reading fields as compact JSON with fixed key order and explicit nulls.
 

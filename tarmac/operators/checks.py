@@ -22,8 +22,9 @@ REPORT_COLUMNS = ("scan", "dataset", "metric", "column_name", "comparator",
                   "threshold", "observed", "passed")
 DAY_US = 86_400_000_000
 
-_COMPARATORS = {">": operator.gt, ">=": operator.ge, "=": operator.eq,
-                "<": operator.lt, "<=": operator.le, "!=": operator.ne}
+COMPARATORS = {">": operator.gt, ">=": operator.ge, "=": operator.eq,
+               "<": operator.lt, "<=": operator.le, "!=": operator.ne}
+METRICS = ("row_count", "missing_count", "invalid_count", "schema", "freshness")
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class Check:
         return observed, F.lit(self.column).cast("string")
 
     def passed(self, observed: Column) -> Column:
-        cmp = _COMPARATORS[self.comparator]
+        cmp = COMPARATORS[self.comparator]
         return F.coalesce(cmp(observed, F.lit(self.threshold)), F.lit(False))
 
 

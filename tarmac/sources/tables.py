@@ -78,11 +78,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet that has to be there: a job that replaces its outputs must not take a
-    mistyped path for an empty input."""
+def require_data(spark: SparkSession, path: str) -> None:
+    """Raise unless the location exists: a job that replaces its outputs must not take a mistyped
+    path for an empty input."""
     if not _exists(spark, path):
         raise FileNotFoundError(f"no data at {path}")
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file (a contract, a setting) in any file system that Spark reads."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet that has to be there (see ``require_data``)."""
+    require_data(spark, path)
     return spark.read.schema(schema).parquet(path)
 
 
