@@ -30,7 +30,7 @@ from tarmac.llm.spelling_trie import Trie, build_levels, word_ngrams
 from tarmac.session import work_location
 from tarmac.sources.snapshots import stage_table
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096       # bounds the texts and words that a task holds at once
 _WORD, _NGRAM = 0, 1
 
 
