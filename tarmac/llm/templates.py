@@ -3,10 +3,11 @@
 Texts are reduced to templates: a number, a name inside a sentence and a unit after a number
 become typed slots, everything else is lower-cased. Every window of ``width`` template words of
 the documents is hashed and joined with the windows of the benchmark. Where a matched window has
-slots, the values on both sides must correspond one to one throughout the item, as they do when
-a question was only given new parameters.
+slots, the values on both sides must correspond one to one throughout an occurrence of the item, as
+they do when a question was only given new parameters. Other occurrences in the same document, and
+wording that an item repeats, do not matter to it.
 
-A document holds an item when ``enough`` windows match, or half of them for a short item. Defined
+A document holds an item when ``enough`` windows of one occurrence match, or half of them for a short item. Defined
 results: null and empty texts hold nothing; an item of fewer words than ``width`` cannot be found;
 repeated rows of a document or item count once.
 """
@@ -48,41 +49,58 @@ def _windows(words: str, width: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
 
 
-def _with_windows(texts: DataFrame, key: str, width: int) -> DataFrame:
-    return (texts.select(key, template_words(F.col("text")).alias("words"))
-            .select(key, F.posexplode(_windows("words", width)).alias("at", "window")))
+def _with_windows(texts: DataFrame, key: str, row: str, width: int) -> DataFrame:
+    """Every window of each text; ``row`` tells texts apart that share a key."""
+    return (texts.select(key, _row_hash(key).alias(row), template_words(F.col("text")).alias("words"))
+            .select(key, row, F.posexplode(_windows("words", width)).alias("at", "window")))
+
+
+def _row_hash(key: str) -> Column:
+    return F.xxhash64(key, "text")
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, enough: int = 6) -> DataFrame:
     """doc_id, item_id, n_windows (of the item) and n_matched for every item held by a document."""
-    items = stage_table(_with_windows(benchmark, "item_id", width), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
-    hits = stage_table(
-        _with_windows(docs, "doc_id", width)
-        .join(items.withColumnRenamed("at", "item_at"), "window"), "benchmark-hits")
-    held = (hits.groupBy("doc_id", "item_id", "window").agg(F.lit(1).alias("one"))
-            .groupBy("doc_id", "item_id").agg(F.count("*").alias("n_matched")).join(sizes, "item_id")
-            .where(F.col("n_matched") >= F.least(F.lit(enough), F.ceil(F.col("n_windows") / 2))))
-    return (held.join(_contradicted(hits, docs, benchmark, width), ["doc_id", "item_id"], "left_anti")
-            .select("doc_id", "item_id", "n_windows", "n_matched"))
-
-
-def _contradicted(hits: DataFrame, docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    """Documents and items whose slot values do not correspond one to one."""
+    items = stage_table(_with_windows(benchmark, "item_id", "item", width).withColumnRenamed("at", "item_at"), "benchmark-windows")
+    sizes = (items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
+             .withColumn("needed", F.least(F.lit(enough), F.ceil(F.col("n_windows") / 2))))
+    hits = stage_table(_with_windows(docs, "doc_id", "doc", width).join(items, "window"), "benchmark-hits")
+    likely = (hits.groupBy("doc", "item", "item_id", "window").agg(F.lit(1).alias("one"))
+              .groupBy("doc", "item", "item_id").agg(F.count("*").alias("n")).join(sizes, "item_id")
+              .where("n >= needed").select("doc", "item"))
+    found = (_with_values(hits.join(likely, ["doc", "item"], "left_semi"), docs, benchmark, width)
+             .withColumn("occurrence", F.explode(_occurrences(F.col("at") - F.col("item_at"), width)))
+             .groupBy("doc_id", "item_id", "doc", "item", "occurrence")
+             .agg(F.size(F.collect_set("window")).alias("n_matched"),
+                  F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
+    one_to_one = lambda side: F.size(F.array_distinct(f"values.{side}")) == F.size("values")
+    return (found.where(one_to_one("asked") & one_to_one("found")).join(sizes, "item_id").where("n_matched >= needed")
+            .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("n_matched").cast("long").alias("n_matched")))
+
+
+def _occurrences(shift: Column, width: int) -> Column:
+    """The places where an item may stand whose words are moved by ``shift`` in the document.
+
+    An unchanged copy moves all words equally. Added or missing words change the shift on the way, so
+    that overlapping ranges of shifts, and the whole document, are places as well.
+    """
+    place = lambda reach, at: F.struct(F.lit(reach).alias("reach"), at.cast("long").alias("at"))
+    near = [place(reach, F.floor(shift * 2 / reach) + i) for reach in (2 * width, 16 * width) for i in (0, 1)]
+    return F.array(place(1, shift), *near, place(0, F.lit(0)))
+
+
+def _with_values(hits: DataFrame, docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """``hits`` with ``values``: what the item and the document have in each slot of the window."""
     slot = lambda word: word.isin(NUMBER, NAME, UNIT)
-    words = lambda table, key, name: table.select(key, raw_words(F.col("text")).alias(name), template_words(F.col("text")).alias("words"))
-    slotted = (words(benchmark, "item_id", "item_words").where(F.exists("words", slot))
-               .withColumnRenamed("words", "item_template"))
-    pairs = (hits.join(slotted, "item_id")
-             .join(docs.select("doc_id", raw_words(F.col("text")).alias("doc_words")), "doc_id")
-             .select("doc_id", "item_id", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("i"),
-                     "item_at", "at", "item_template", "item_words", "doc_words")
-             .where(slot(F.get("item_template", F.col("item_at") + F.col("i"))))
-             .select("doc_id", "item_id", F.lower(F.get("item_words", F.col("item_at") + F.col("i"))).alias("asked"),
-                     F.lower(F.get("doc_words", F.col("at") + F.col("i"))).alias("found")).distinct())
-    several = lambda value: (pairs.groupBy("doc_id", "item_id", value).agg(F.count("*").alias("n")).where("n > 1")
-                             .select("doc_id", "item_id"))
-    return several("asked").unionByName(several("found")).distinct()
+    asked = benchmark.select(_row_hash("item_id").alias("item"), raw_words(F.col("text")).alias("item_words"),
+                             template_words(F.col("text")).alias("template")).dropDuplicates(["item"])
+    given = docs.select(_row_hash("doc_id").alias("doc"), raw_words(F.col("text")).alias("doc_words"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: slot(F.get("template", F.col("item_at") + i)))
+    value = lambda words, at, i: F.lower(F.get(words, F.col(at) + i))
+    return (hits.join(asked, "item").join(given, "doc")
+            .withColumn("values", F.transform(places, lambda i: F.struct(
+                value("item_words", "item_at", i).alias("asked"), value("doc_words", "at", i).alias("found"))))
+            .drop("item_words", "template", "doc_words"))
 
 
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,6 +164,15 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert [(r.doc_id, r.item_id) for r in templates.contained_items(docs, item).collect()] == [(0, 1)]
 
 
+def test_copies_are_found_beside_variants_and_with_repeated_wording(spark):
+    shop = "The {} shop sells {} pens for every customer who asks. "
+    item = shop.format("first", 3) + shop.format("second", 5)
+    variant = shop.format("first", 5) + shop.format("second", 5)
+    docs = documents(spark, [item, f"{variant} {'then ' * 300} {item}", f"{item} {shop.format('third', 8)}", variant])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r.doc_id for r in templates.contained_items(docs, items).collect()) == [0, 1, 2]
+
+
 def test_rates_bring_domains_to_their_targets(spark):
     texts = [" ".join(words(i, 60)) + (" insult slur" if i % 5 == 0 else " cheap ad" if i % 5 == 1 else "") for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 5 != 1), int(i % 5 == 0)) for i in range(0, 600, 2)], "doc_id long, quality int, toxic int")
