@@ -173,6 +173,14 @@ def test_copies_are_found_beside_variants_and_with_repeated_wording(spark):
     assert sorted(r.doc_id for r in templates.contained_items(docs, items).collect()) == [0, 1, 2]
 
 
+def test_names_that_begin_a_sentence_are_slots(spark):
+    ask = "{0} has 3 apples. {0} buys 5 more. How many apples does {0} have?"
+    items = spark.createDataFrame([(1, ask.format("Tom"))], "item_id long, text string")
+    docs = documents(spark, [ask.format("Ann"), ask.format("Tom"), ask.format("Ann").replace("Ann buys", "Nobody buys"),
+                             "Ann has 4 apples. Ann buys 6 more. How many apples does she have?"])
+    assert sorted(r.doc_id for r in templates.contained_items(docs, items).collect()) == [0, 1, 3]
+
+
 def test_rates_bring_domains_to_their_targets(spark):
     texts = [" ".join(words(i, 60)) + (" insult slur" if i % 5 == 0 else " cheap ad" if i % 5 == 1 else "") for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 5 != 1), int(i % 5 == 0)) for i in range(0, 600, 2)], "doc_id long, quality int, toxic int")
