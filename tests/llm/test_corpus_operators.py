@@ -191,6 +191,16 @@ def test_rates_bring_domains_to_their_targets(spark):
     assert clean["rate"].mean() > 0.97 and rates[rates["doc_id"] % 5 == 0]["rate"].mean() < 0.05
 
 
+def test_few_labels_tell_a_domain_despite_case_and_punctuation(spark):
+    ends = ["slur.", "Slur!", "slur", "(SLUR)", "slur,"]
+    texts = [" ".join(words(i, 30)) + (f" {ends[i // 10]}" if i % 10 == 0 else " end.") for i in range(50)]
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(50)], "doc_id long, quality int, toxic int")
+    docs = documents(spark, texts + ["a new text with a slur; and more"])
+    assert mixing.learn_domains(docs, labels)["telling"]["toxic"] == ["slur"]
+    toxic = {r.doc_id: r.toxic for r in mixing.document_rates(docs, labels).collect()}
+    assert min(toxic[i] for i in (0, 10, 20, 30, 40, 50)) > 0.8 and max(toxic[i] for i in range(50) if i % 10) < 0.05
+
+
 def test_trie_finds_every_ngram_and_probabilities_sum_to_one(tmp_path):
     spelled = [b"the", b"then", b"cat", b"a", "é".encode()]
     codes, counts = spelling_trie.word_ngrams(spelled, np.array([5, 2, 3, 9, 1]))
