@@ -1,15 +1,16 @@
-"""Personal data in texts, and the terms near it that give it away.
+"""Personal data in texts, and the terms that give it away.
 
 Four kinds are found by pattern: e-mail addresses, IP addresses, payment cards and phone
-numbers. Words near a mention may reveal it as well. How strongly they do is estimated from
+numbers. Other words of a document may reveal them as well. How strongly they do is estimated from
 co-occurrence over the whole corpus: with N documents, an entity e in df(e) of them, a term t
 in df(t) and both together in c, the term discloses the share
 
     log(N * c / (df(t) * df(e))) / log(N / df(e))
 
 of the information that naming e would carry: 1 if t occurs only with e, about 0 if t is
-independent of it. Terms from ``threshold`` on become spans of kind ``term``. They need at least
-``min_contexts`` different surroundings, as copies of one text prove nothing.
+independent of it. Every occurrence of a term from ``threshold`` on, in any document, becomes a span
+of kind ``term``. The entity must stand in at least ``min_contexts`` different surroundings in the
+documents with the term, as copies of one text prove nothing.
 
 Positions count code points from 0, end exclusive. Defined results: a null text is empty and
 has no spans. Rows that repeat a ``doc_id`` are each searched by their own text.
@@ -37,16 +38,16 @@ WORD = r"[\p{L}\p{N}]++"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def match_spans(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` from left to right, as (start, end, value)."""
+def match_spans(text: Column, pattern: str, keep: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """The matches of ``pattern`` that ``keep`` accepts, from left to right, as (start, end, value)."""
     pieces = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
     def walk(seen: Column, piece: Column) -> Column:
         start = seen["at"] + F.char_length(piece["gap"])
         end = start + F.char_length(piece["value"])
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), piece["value"].alias("value")))).alias("spans"))
+        longer = F.concat(seen["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))))
+        return F.struct(end.alias("at"), F.when(keep(piece["value"]), longer).otherwise(seen["spans"]).alias("spans"))
 
     return F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()),
                        F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
@@ -93,55 +94,69 @@ def _of_kind(text: Column, rank: int, hint: Column, pattern: str, valid: Callabl
         s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["value"].alias("value")))
 
 
+def _term_hashes(text: Column) -> Column:
+    return F.transform(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), lambda word: F.xxhash64(word))
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """``text`` with a blank in place of each of ``spans``."""
+    def step(done: Column, s: Column) -> Column:
+        gap = text.substr(done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["pieces"], F.array(gap)).alias("pieces"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    return F.aggregate(spans, start, step, lambda done: F.concat_ws(
+        " ", F.array_join(done["pieces"], " "), text.substr(done["at"] + 1, F.char_length(text))))
+
+
 def find_spans(docs: DataFrame, reach: int = 80, threshold: float = 0.9, min_contexts: int = 3) -> DataFrame:
     """doc_id, text_hash, ``base`` (pattern spans) and ``terms`` (start, end of revealing words).
 
-    Words within ``reach`` characters of a mention are judged; see the module's description
-    for ``threshold`` and ``min_contexts``.
+    The ``reach`` characters on both sides of a mention are its surroundings; see the module's
+    description for ``threshold`` and ``min_contexts``.
     """
-    text = F.coalesce("text", F.lit(""))
-    base = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"),
-                       personal_spans(text).alias("base"))
-
-    def around(span: Column) -> list[Column]:
-        low = F.greatest(span["start"] - reach, F.lit(0))
-        cut = lambda start, length: F.struct(start.alias("at"), F.col("text").substr(start + 1, length).alias("words"))
-        return [cut(low, span["start"] - low), cut(span["end"], F.lit(reach))]
-
-    contexts = F.flatten(F.transform("base", lambda s: F.transform(F.array(*around(s)), lambda c: F.struct(
-        F.xxhash64(s["rank"], F.lower(s["value"])).alias("entity"), c["at"].alias("at"), c["words"].alias("words")))))
-    found = stage_table(base.select("doc_id", "text_hash", "base", contexts.alias("contexts"),
-                                    F.char_length("text").alias("n_chars")), "personal-spans")
-
-    near = (found.select("doc_id", "text_hash", "base", "n_chars", F.inline("contexts"))
-            .withColumn("context", F.xxhash64("words"))
-            .select("*", F.explode(match_spans(F.col("words"), WORD)).alias("word"))
-            # a word that the edge of the context cuts off is not judged
-            .where("(word.start > 0 or at = 0 or exists(base, b -> b.end = at)) and "
-                   "(word.end < char_length(words) or at + word.end = n_chars or exists(base, b -> b.start = at + word.end))")
-            .select("doc_id", "text_hash", "entity", "context", F.xxhash64(F.lower("word.value")).alias("term"),
-                    (F.col("at") + F.col("word.start")).alias("start"), (F.col("at") + F.col("word.end")).alias("end"),
-                    "base")
-            .where("not exists(base, b -> b.start < end and start < b.end)").drop("base"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64("doc_id", "text").alias("row"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    text = F.col("text")
+
+    def mention(s: Column) -> Column:
+        low = F.greatest(s["start"] - reach, F.lit(0))
+        around = F.concat(text.substr(low + 1, s["start"] - low), F.lit(" "), text.substr(s["end"] + 1, F.lit(reach)))
+        return F.struct(F.xxhash64(s["rank"], F.lower(s["value"])).alias("entity"), F.xxhash64(around).alias("context"),
+                        _term_hashes(around).alias("around"))
+
+    found = stage_table(texts.withColumn("base", personal_spans(text))
+                        .select("doc_id", "text_hash", "row", "base", F.transform("base", mention).alias("mentions")), "personal-spans")
     n_docs = found.count()
-    together = (near.groupBy("entity", "term", "context", "doc_id").agg(F.lit(1).alias("one"))
-                .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
+    mentions = found.select("row", F.inline("mentions")).dropDuplicates(["row", "entity", "context"])
+    entities = stage_table(mentions.groupBy("entity", "row").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+                           .join(mentions.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n")), "entity")
+                           .where(F.col("n") >= min_contexts).select("entity", "n_entity"), "repeated-entities")
+    judged = stage_table(mentions.join(entities.select("entity"), "entity", "left_semi"), "judged-mentions")
+    near = (texts.join(judged.select("row").distinct(), "row", "left_semi").join(found.select("row", "base").dropDuplicates(["row"]), "row")
+            .select("row", F.explode(_term_hashes(_outside(text, F.col("base")))).alias("term")).distinct())
+    # a document proves once what all its words have to do with an entity, and each mention what the words around it have
+    whole = judged.groupBy("row", "entity").agg(F.min("context").alias("context"))
+    closer = judged.select("row", "entity", "context", F.explode("around").alias("term")).join(near, ["row", "term"])
+    together = (near.join(whole, "row").select("entity", "term", "context", F.lit(1).alias("one"))
+                .unionByName(closer.select("entity", "term", "context", F.lit(0).alias("one")))
+                .groupBy("entity", "term", "context").agg(F.sum("one").alias("n"))
                 .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_contexts"))
                 .where(F.col("n_contexts") >= min_contexts))
-    entities = (found.select("doc_id", F.explode(F.array_distinct("contexts.entity")).alias("entity"))
-                .groupBy("entity").agg(F.count("*").alias("n_entity")))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    terms = (docs.select(F.explode(words).alias("word")).groupBy(F.xxhash64("word").alias("term"))
-             .agg(F.count("*").alias("n_term")))
+    terms = texts.select(F.explode(_term_hashes(text)).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     both = F.least("n_both", "n_entity", "n_term")
     carried = F.log(n_docs / F.col("n_entity"))
     share = F.log(n_docs * both / (F.col("n_term") * F.col("n_entity"))) / carried
-    revealing = (together.join(entities, "entity").join(terms, "term")
-                 .where((carried > 0) & (share >= threshold)).select("entity", "term"))
-    hits = (near.join(revealing, ["entity", "term"], "left_semi").groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms")))
-    return (found.select("doc_id", "text_hash", "base").join(hits, ["doc_id", "text_hash"], "left")
-            .withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>"))))
+    revealing = stage_table(together.join(entities, "entity").join(terms, "term")
+                            .where((carried > 0) & (share >= threshold) & (F.col("term") != F.xxhash64(F.lit("")))).select("term").distinct(), "revealing-terms")
+    held = (texts.select("row", F.explode(_term_hashes(text)).alias("term")).join(revealing, "term")
+            .groupBy("row").agg(F.collect_set("term").alias("held")))
+    words = match_spans(text, WORD, lambda value: F.array_contains("held", F.xxhash64(F.lower(value))))
+    hits = (texts.join(held, "row").select("row", words.alias("words")).dropDuplicates(["row"]))
+    free = F.filter("words", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
+    spans = F.transform(free, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end")))
+    return (found.join(hits, "row", "left")
+            .select("doc_id", "text_hash", "base", F.coalesce(spans, F.array().cast("array<struct<start:int,end:int>>")).alias("terms")))
 
 
 def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:

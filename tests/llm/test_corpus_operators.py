@@ -139,6 +139,16 @@ def test_terms_that_reveal_a_person_are_replaced(spark):
     assert clean[1] == "note 1 by [term] [email] today" and clean[9] == "note 5 of today by someone"
 
 
+def test_revealing_terms_are_replaced_far_from_the_mention_and_elsewhere(spark):
+    # invented person
+    gap = "and so on " * 30
+    texts = [f"stargazer said {i} {gap} note {i} to joe@a.example today, stargazer" for i in range(8)]
+    docs = documents(spark, texts + ["a stargazer without an address"] + [f"{gap} note {i} today, a said to without an address" for i in range(90)])
+    clean = {r.doc_id: r.clean_text for r in disclosure.sanitise(docs, disclosure.find_spans(docs)).collect()}
+    assert clean[1] == texts[1].replace("stargazer", "[term]").replace("joe@a.example", "[email]")
+    assert clean[8] == "a [term] without an address" and clean[9] == f"{gap} note 0 today, a said to without an address"
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(9)
     centres = rng.normal(size=(12, 16))
