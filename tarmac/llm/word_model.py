@@ -7,7 +7,8 @@ the add-one unigram score.
 
 Words are counted in blocks of documents: a block sends each of its distinct words once, the
 counts of all blocks are summed, and the sums of a block's words come back to it. No word is ever
-gathered over documents, however common it is. The trie holds at most ``max_ngrams`` n-grams, the most frequent
+gathered over documents, however common it is. The spelling is learned from each distinct word of
+the corpus once, so that scores do not depend on how documents fall into blocks. The trie holds at most ``max_ngrams`` n-grams, the most frequent
 ones, which bounds what is sent to every executor.
 
 Defined results: a null or empty text is one end. Rows that repeat a ``doc_id`` are scored each.
@@ -31,7 +32,6 @@ from tarmac.session import work_location
 from tarmac.sources.snapshots import stage_table
 
 BLOCK_ROWS = 4096       # bounds the texts and words that a task holds at once
-_WORD, _NGRAM = 0, 1
 
 
 def _indexed(texts: pd.Series) -> tuple[list[bytes], list[np.ndarray]]:
@@ -47,18 +47,21 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each block's distinct words with their count in training texts, and the n-grams of those."""
+    """Each block's distinct words with their count in training texts."""
     for batch in batches:
         for block, rows in batch.groupby("block"):
             words, texts = _indexed(rows["text"])
             trained = [t for t, out in zip(texts, rows["held_out"]) if not out]
             counts = np.bincount(np.concatenate([np.empty(0, np.int64), *trained]), minlength=len(words))
-            yield pd.DataFrame({"block": block, "kind": _WORD, "item": _hashes(words), "n": counts})
-            if counts.any():
-                seen = np.flatnonzero(counts)
-                # each word once: the spelling has to fit new words, which resemble rare ones
-                codes, n = word_ngrams([words[i] for i in seen], np.ones(len(seen)))
-                yield pd.DataFrame({"block": block, "kind": _NGRAM, "item": codes, "n": n})
+            yield pd.DataFrame({"block": block, "item": _hashes(words), "word": words, "n": counts})
+
+
+def _spelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The n-grams of distinct words; each word counts once, as new words resemble rare ones."""
+    for batch in batches:
+        if len(batch):
+            codes, n = word_ngrams(list(batch["word"]), np.ones(len(batch)))
+            yield pd.DataFrame({"item": codes, "n": n})
 
 
 def _shared_file(spark: SparkSession, data: bytes) -> str:
@@ -76,16 +79,16 @@ def score_texts(docs: DataFrame, max_ngrams: int = 1_000_000) -> DataFrame:
     """``docs`` (doc_id, text, held_out) with counts, the base score and the model's log10 score."""
     spark = docs.sparkSession
     row = F.monotonically_increasing_id()
-    # rows of one input partition that follow each other; the same in every read of the table
-    blocks = docs.select("doc_id", "text", "held_out", (row - row % BLOCK_ROWS).alias("block"))
-    counted = stage_table(blocks.mapInPandas(_counted, "block long, kind int, item long, n long"), "block-words")
-    words = counted.where(F.col("kind") == _WORD)
-    totals = stage_table(words.groupBy("item").agg(F.sum("n").alias("total")).where("total > 0"), "word-counts")
+    # Rows of one input partition that follow each other. Another read may split the input otherwise,
+    # so the numbers are stored.
+    blocks = stage_table(docs.select("doc_id", "text", "held_out", (row - row % BLOCK_ROWS).alias("block")), "blocks")
+    words = stage_table(blocks.mapInPandas(_counted, "block long, item long, word binary, n long"), "block-words")
+    totals = stage_table(words.groupBy("item").agg(F.sum("n").alias("total"), F.min("word").alias("word")).where("total > 0"), "word-counts")
     n_words, n_kinds = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     ends = docs.where("not held_out").count()
     n_tokens, n_types = n_words + ends, n_kinds + (ends > 0)
 
-    ngrams = (counted.where(F.col("kind") == _NGRAM).groupBy("item").agg(F.sum("n").alias("n"))
+    ngrams = (totals.select("word").mapInPandas(_spelled, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "item").limit(max_ngrams).toPandas())
     trie = _shared_file(spark, build_levels(ngrams["item"].to_numpy(), ngrams["n"].to_numpy())) if len(ngrams) else None
     spelled = n_kinds / (n_words + n_kinds) if n_words else 1.0
@@ -107,7 +110,7 @@ def score_texts(docs: DataFrame, max_ngrams: int = 1_000_000) -> DataFrame:
             "base_score": [base[r].sum() + np.log10(ends + 1) - (len(r) + 1) * below for r in rows],
             "score": [model[r].sum() + np.log10(end_share) for r in rows]})
 
-    found = words.select("block", "item").join(totals, "item")
+    found = words.select("block", "item").join(totals.select("item", "total"), "item")
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

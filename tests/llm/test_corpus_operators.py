@@ -236,6 +236,12 @@ def test_base_score_is_the_add_one_unigram_score(spark):
         assert out[i].score < 0
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame([(i, " ".join(["common", *words(i % 7, 20)]), i % 5 == 4) for i in range(60)], "doc_id long, text string, held_out boolean")
+    one, many = ({r.doc_id: r.score for r in word_model.score_texts(docs.repartition(n, "doc_id")).collect()} for n in (1, 9))
+    assert one == pytest.approx(many)
+
+
 EMPTY = "doc_id long, text string, lang string, source string, n_chars long"
 
 
