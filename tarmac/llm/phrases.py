@@ -11,8 +11,9 @@ reaches it itself, as they may replace it. The threshold is the score of a pair
 list. If the triples leave too few phrases above it, it is lowered and the triples are counted
 again, until the last reported phrase and its ties are settled or nothing is left to grow.
 
-The pairs to grow reach every task as a table of ``SLOTS`` bytes, whatever their number. Pairs that
-share a slot only cause triples to be counted that cannot win.
+Phrases are counted by the 64-bit hashes of their words; only those that may be reported get their
+text back. The pairs to grow reach every task as a table of ``SLOTS`` bytes, whatever their number.
+Pairs that share a slot only cause triples to be counted that cannot win.
 
 Defined results: a null language is ``und``. A null or empty text has no words. Rows that repeat a
 ``doc_id`` count once each. An empty table gives an empty result; other columns are ignored.
@@ -20,20 +21,20 @@ Defined results: a null language is ``und``. A null or empty text has no words.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tarmac.llm.corpus import read_table
 from tarmac.sources.snapshots import stage_table
 
 SLOTS = 2**24
 _BEGINS, _ENDS, _CONTENDS = 1, 2, 4     # a pair may begin a winning triple, end one, or win itself
-_CHUNK = 8_000_000                      # bytes of text that a task splits into words at once
+_CHUNK = 4_000_000                      # bytes of text that a task splits into words at once
 # lower-cases A-Z, turns the characters that end a piece into a full stop and other blanks into a space
 _PLAIN = bytes(ord(".") if c in b".,;:!?\n\x0b\x0c\r" else ord(" ") if c == 9 else c + 32 if 65 <= c <= 90 else c
                for c in range(256))
@@ -72,41 +73,48 @@ def _counter(flags: np.ndarray | None):
             tokens = b"\n".join(texts).translate(_PLAIN).replace(b".", b" . ").split()
             ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
             del tokens
-            words, total = list(numbers), int((ids > 0).sum())
+            words = list(numbers)
+            hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
             inside = (ids[:-1] > 0) & (ids[1:] > 0)
+            pairs = ids[:-1] * len(words) + ids[1:]
             if flags is None:
-                once = np.bincount(ids, minlength=len(words))
-                pairs, n = np.unique((ids[:-1] * len(words) + ids[1:])[inside], return_counts=True)
-                found = words[1:] + [words[i] + b" " + words[j] for i, j in zip(*divmod(pairs, len(words)))] + [b""]
-                counts = np.concatenate([once[1:], n, [total]])
+                yield _counts(lang, np.bincount(ids, minlength=len(words))[1:], [hashes[1:]], words[1:])
+                found, n = np.unique(pairs[inside], return_counts=True)
+                yield _counts(lang, n, [hashes[i] for i in np.divmod(found, len(words))])
             else:
-                sums = np.fromiter((zlib.crc32(w, zlib.crc32(lang.encode() + b" ")) for w in words), np.int64, len(words))
-                flagged = np.where(inside, flags[_slot(sums[ids[:-1]], sums[ids[1:]])], 0)
+                flagged = np.where(inside, flags[_slot(hashes[ids[:-1]], hashes[ids[1:]])], 0)
                 first, last = flagged[:-1], flagged[1:]
-                grown = (inside[:-1] & inside[1:]
-                         & (((first & _BEGINS) > 0) & ((last & _ENDS) > 0) | (((first | last) & _CONTENDS) > 0)))
-                at = np.flatnonzero(grown)
-                pairs, pair = np.unique(ids[at] * len(words) + ids[at + 1], return_inverse=True)
-                triples, counts = np.unique(pair * len(words) + ids[at + 2], return_counts=True)
-                pair, last = np.divmod(triples, len(words))
-                found = [words[p // len(words)] + b" " + words[p % len(words)] + b" " + words[k]
-                         for p, k in zip(pairs[pair], last)]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()),
-                                              pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+                at = np.flatnonzero(inside[:-1] & inside[1:] & (
+                    ((first & _BEGINS) > 0) & ((last & _ENDS) > 0) | (((first | last) & _CONTENDS) > 0)))
+                begins, pair = np.unique(pairs[at], return_inverse=True)
+                found, n = np.unique(pair * len(words) + ids[at + 2], return_counts=True)
+                pair, last = np.divmod(found, len(words))
+                yield _counts(lang, n, [hashes[i] for i in (*np.divmod(begins[pair], len(words)), last)])
 
     return count
 
 
-def _slot(first, last):
-    """The place of a pair in the table of flags, from the checksums of its two words."""
-    return (first * 31 + last) % SLOTS
+def _counts(lang: str, n: np.ndarray, hashes: list[np.ndarray], words: list[bytes] | None = None) -> pa.RecordBatch:
+    """Phrases of up to three words, given by their hashes; single words also have their text."""
+    missing = pa.nulls(len(n), pa.int64())
+    columns = [*map(pa.array, hashes), missing, missing][:3]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(n), pa.string()), pa.array(words or [None] * len(n), pa.binary()), *columns, pa.array(n)],
+        names=["lang", "word", "one", "two", "three", "n"])
 
 
-def _counted(texts: DataFrame, flags: np.ndarray | None, least: int) -> DataFrame:
-    """lang, phrase, n of all phrases found often enough, and each language's words under an empty phrase."""
-    found = texts.mapInArrow(_counter(flags), "lang string, phrase binary, n long")
-    return stage_table(found.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-                       .where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
+def _slot(one, two):
+    """The place of a pair in the table of flags, from the hashes of its two words."""
+    low = 2**32 - 1
+    if isinstance(one, Column):
+        return (one.bitwiseAND(F.lit(low)) * 31 + two.bitwiseAND(F.lit(low))) % SLOTS
+    return ((one & low) * 31 + (two & low)) % SLOTS
+
+
+def _counted(texts: DataFrame, flags: np.ndarray | None) -> DataFrame:
+    """lang, word, one, two, three, n of all phrases that ``_counter`` finds."""
+    return (texts.mapInArrow(_counter(flags), "lang string, word binary, one long, two long, three long, n long")
+            .groupBy("lang", "word", "one", "two", "three").agg(F.sum("n").alias("n")))
 
 
 def millionths(a: str, l: str, r: str) -> Column:
@@ -115,17 +123,17 @@ def millionths(a: str, l: str, r: str) -> Column:
     return F.expr(f"cast(cast(1000000 as decimal(7, 0)) * {a} * {a} div ({l} * {r}) as long)")
 
 
-def _with_count(phrases: DataFrame, counts: DataFrame, part: str, name: str) -> DataFrame:
-    """``phrases`` with the count of one of their parts."""
-    return phrases.join(counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)), ["lang", part])
+def _with_count(phrases: DataFrame, counts: DataFrame, name: str, **part: str) -> DataFrame:
+    """``phrases`` with the count of one of their parts, whose words are in the columns that ``part`` names."""
+    counts = counts.select("lang", *[F.col(word).alias(column) for word, column in part.items()], F.col("n").alias(name))
+    return phrases.join(counts, ["lang", *part.values()])
 
 
 def _flags(pairs: DataFrame, thresholds: DataFrame) -> np.ndarray:
     """The flags of all pairs by slot. At most SLOTS rows reach the driver."""
     reach = [F.when(F.col(c) >= F.col("threshold"), bit).otherwise(0)
              for c, bit in (("begins", _BEGINS), ("ends", _ENDS), ("score", _CONTENDS))]
-    first, last = (F.crc32(F.concat_ws(" ", "lang", w).cast("binary")) for w in ("first", "last"))
-    rows = (pairs.join(thresholds, "lang").select(_slot(first, last).cast("int").alias("slot"),
+    rows = (pairs.join(thresholds, "lang").select(_slot(F.col("one"), F.col("two")).cast("int").alias("slot"),
                                                   (reach[0] + reach[1] + reach[2]).cast("tinyint").alias("flags"))
             .where("flags > 0").groupBy("slot").agg(F.bit_or("flags").alias("flags")).toArrow())
     flags = np.zeros(SLOTS, np.uint8)
@@ -141,55 +149,58 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, cover: int =
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counts = _counted(texts, None, least)
-    pairs = counts.where("phrase like '% %'").select(
-        "lang", "phrase", F.col("n").alias("a"), F.substring_index("phrase", " ", 1).alias("first"),
-        F.substring_index("phrase", " ", -1).alias("last"))
+    counts = stage_table(_counted(texts, None).where((F.col("n") >= least) | F.col("two").isNull()), "phrase-counts")
+    words = counts.where(f"two is null and n >= {least}")
+    pairs = counts.where("two is not null").select("lang", "one", "two", F.col("n").alias("a"))
     pairs = stage_table(
-        _with_count(_with_count(pairs, counts, "first", "l"), counts, "last", "r")
+        _with_count(_with_count(pairs, words, "l", one="one"), words, "r", one="two")
         .select("*", millionths("a", "l", "r").alias("score"), F.expr("1000000 * a div l").alias("begins"),
                 F.expr("1000000 * a div r").alias("ends")), "pairs")
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     depth = top
     while True:
         depth *= 2
+        nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score")))
         thresholds = stage_table(
-            pairs.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= depth).groupBy("lang")
+            pairs.withColumn("nth", nth).where(F.col("nth") <= depth).groupBy("lang")
             .agg(F.when(F.count("*") == depth, F.min("score")).otherwise(0).alias("threshold")), "thresholds")
-        triples = _scored_triples(_counted(texts, _flags(pairs, thresholds), least), counts)
-        left = stage_table(_not_covered(pairs, triples, cover).unionByName(triples.select("lang", "phrase", "a", "l", "r", "score"))
+        triples = _scored_triples(_counted(texts, _flags(pairs, thresholds)).where(F.col("n") >= least), words, pairs)
+        left = stage_table(_not_covered(pairs, triples, cover).unionByName(triples)
                            .join(thresholds, "lang").where("score >= threshold"), "phrases-left")
         open_ = (thresholds.where("threshold > 0").join(left.groupBy("lang").agg(F.count("*").alias("n")), "lang", "left")
                  .where(F.coalesce("n", F.lit(0)) < top))
         if open_.isEmpty():
             break
-    totals = counts.where("phrase = ''").select("lang", "n")
-    return (left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(totals, "lang")
+    for place in ("one", "two", "three"):
+        text = words.select("lang", F.col("one").alias(place), F.col("word").cast("string").alias(f"word_{place}"))
+        left = left.join(text, ["lang", place], "left" if place == "three" else "inner")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    totals = counts.where("two is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    return (left.withColumn("phrase", F.concat_ws(" ", "word_one", "word_two", "word_three"))
+            .withColumn("rank", rank).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
-def _scored_triples(found: DataFrame, counts: DataFrame) -> DataFrame:
-    """Triples with their two pairs and the parts at the cut that scores lowest, the first of equal ones."""
-    triples = found.where("phrase != ''").select(
-        "lang", "phrase", F.col("n").alias("a"), F.substring_index("phrase", " ", 1).alias("first"),
-        F.substring_index("phrase", " ", 2).alias("begin"), F.substring_index("phrase", " ", -2).alias("end"),
-        F.substring_index("phrase", " ", -1).alias("last"))
-    for part, name in (("first", "l1"), ("end", "r1"), ("begin", "l2"), ("last", "r2")):
-        triples = _with_count(triples, counts, part, name)
-    cuts = triples.withColumns({"s1": millionths("a", "l1", "r1"), "s2": millionths("a", "l2", "r2")})
-    early = F.col("s1") <= F.col("s2")
-    return stage_table(cuts.select("lang", "phrase", "a", F.when(early, F.col("l1")).otherwise(F.col("l2")).alias("l"),
+def _scored_triples(found: DataFrame, words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Triples with the parts at the cut that scores lowest, the first of equal ones."""
+    pairs = pairs.withColumnRenamed("a", "n")
+    triples = found.select("lang", "one", "two", "three", F.col("n").alias("a"))
+    triples = _with_count(_with_count(triples, words, "l1", one="one"), pairs, "r1", one="two", two="three")
+    triples = _with_count(_with_count(triples, pairs, "l2", one="one", two="two"), words, "r2", one="three")
+    cuts = triples.withColumns({"score_1": millionths("a", "l1", "r1"), "score_2": millionths("a", "l2", "r2")})
+    early = F.col("score_1") <= F.col("score_2")
+    return stage_table(cuts.select("lang", "one", "two", "three", "a", F.when(early, F.col("l1")).otherwise(F.col("l2")).alias("l"),
                                    F.when(early, F.col("r1")).otherwise(F.col("r2")).alias("r"),
-                                   F.least("s1", "s2").alias("score"), "begin", "end"), "triples")
+                                   F.least("score_1", "score_2").alias("score")), "triples")
 
 
 def _not_covered(pairs: DataFrame, triples: DataFrame, cover: int) -> DataFrame:
     """Pairs without a triple around them that accounts for ``cover`` per cent of their occurrences."""
-    around = (triples.select("lang", F.explode(F.array("begin", "end")).alias("phrase"), "a")
-              .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
-    return (pairs.join(around, ["lang", "phrase"], "left").where(F.expr(f"longer is null or 100 * longer < {cover} * a"))
-            .select("lang", "phrase", "a", "l", "r", "score"))
+    around = (triples.select("lang", "one", "two", "a").unionByName(
+        triples.select("lang", F.col("two").alias("one"), F.col("three").alias("two"), "a"))
+        .groupBy("lang", "one", "two").agg(F.max("a").alias("longer")))
+    return (pairs.join(around, ["lang", "one", "two"], "left").where(F.expr(f"longer is null or 100 * longer < {cover} * a"))
+            .select("lang", "one", "two", F.lit(None).cast("long").alias("three"), "a", "l", "r", "score"))
 
 
 def collocations_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
