@@ -57,7 +57,7 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
 def apply_line_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with n_lines, n_dropped and the text that is left (``kept_text``)."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    joined = rows.join(bitmaps.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
+    joined = rows.join(bitmaps, ["doc_id", "text_hash"], "left")
 
     def stays(_: Column, i: Column) -> Column:
         bits = F.coalesce(F.try_element_at("dropped", F.floor(i / 64)), F.lit(0))

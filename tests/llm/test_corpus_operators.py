@@ -32,6 +32,24 @@ def test_repeated_lines_stay_only_in_the_last_document(spark):
     assert out[6].n_lines == 1 and len(out) == 10
 
 
+def test_repeated_lines_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    pool = [f"{LINE} {i}" for i in range(30)] + [f"  {LINE.upper()} {i}\t" for i in range(30)] + ["", "short", "É" * 39, "É" * 40]
+    texts = ["\n".join(rng.choice(pool, rng.integers(0, 12))) for _ in range(80)] + [None]
+    keys = [[re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\r\x0b\x0c")) for line in (t or "").split("\n")] for t in texts]
+    holders = {}
+    for i, some in enumerate(keys):
+        for key in some:
+            holders.setdefault(key, set()).add(i)
+    gone = {key: max(ids) for key, ids in holders.items() if len(key) >= 40 and len(ids) >= 5}
+    docs = documents(spark, texts)
+    out = repeated_lines.apply_line_bitmaps(docs, repeated_lines.dropped_line_bitmaps(docs)).collect()
+    for r in out:
+        kept = [line for line, key in zip((texts[r.doc_id] or "").split("\n"), keys[r.doc_id]) if gone.get(key, r.doc_id) == r.doc_id]
+        assert (r.kept_text, r.n_lines, r.n_dropped) == ("\n".join(kept), len(keys[r.doc_id]), len(keys[r.doc_id]) - len(kept))
+    assert len(out) == 81
+
+
 def test_lines_of_a_very_long_text_keep_their_places(spark):
     texts = ["\n".join(LINE if j % 3 == 0 else str(j) for j in range(1000))] + [LINE] * 5
     docs = documents(spark, texts)
