@@ -2,7 +2,8 @@
 
 A contract is a list of ``Check`` values.  All checks over one dataset are fused into a
 single ``agg`` (one scan, partial aggregation on the map side) and the one-row result is
-unpivoted into report rows, so the report is tiny whatever the data size.  Checks can also
+unpivoted into report rows, so the report is tiny whatever the data size.  The same counts can
+be taken for parts of a dataset, stored, and added up later (``counted``, ``added_up``).  Checks can also
 be built from plain mappings (``Check.from_mapping``), so contracts may live in YAML/JSON.
 """
 
@@ -14,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions.ids import UNIT_ID_PATTERN
 from tarmac.functions.times import as_instant
@@ -74,10 +76,8 @@ class Check:
             c = F.col(col)
             return [F.count_if(c.isNotNull() & ~c.rlike(self.pattern or UNIT_ID_PATTERN))]
         if self.metric == "freshness":
-            if not present:
-                return [F.lit(None).cast("bigint")]
-            newest = F.max(F.col(col))
-            return [F.unix_micros(as_instant(self.as_of)) - F.unix_micros(newest)]
+            timed = present and isinstance(df.schema[col].dataType, T.TimestampType)
+            return [F.max(F.col(col)) if timed else F.lit(None).cast("timestamp")]
         if self.metric == "schema":
             if self.keys_column and self.keys_column in df.columns:
                 return [F.coalesce(F.bool_or(F.array_contains(F.col(self.keys_column), name)),
@@ -85,6 +85,11 @@ class Check:
             return [F.lit(name in df.columns) for name in self.required]
         raise ValueError(f"unknown metric {self.metric!r}")
 
+    def added_up(self, values: list[Column]) -> list[Column]:
+        """Aggregates that combine the values of several parts of a dataset."""
+        how = {"schema": F.bool_or, "freshness": F.max}.get(self.metric, F.sum)
+        return [how(v) for v in values]
+
     def observed_from(self, values: list[Column], rows: Column) -> tuple[Column, Column]:
         """(observed, column_name) from the aggregated values of ``aggregates``.
 
@@ -97,7 +102,10 @@ class Check:
                                         zip(values, self.required)]), lambda x: x.isNotNull())
             return (F.when(evaluable, F.size(absent).cast("bigint")),
                     F.when(evaluable & (F.size(absent) > 0), F.array_join(absent, ",")))
-        observed = values[0].cast("bigint")
+        observed = rows if self.metric == "row_count" else values[0]
+        if self.metric == "freshness":
+            observed = F.unix_micros(as_instant(self.as_of)) - F.unix_micros(observed)
+        observed = observed.cast("bigint")
         if self.metric != "row_count":
             observed = F.when(evaluable, observed)
         return observed, F.lit(self.column).cast("string")
@@ -107,20 +115,42 @@ class Check:
         return F.coalesce(cmp(observed, F.lit(self.threshold)), F.lit(False))
 
 
-def evaluate(df: DataFrame, checks: list[Check], dataset: str, scan: str | None = None,
-             position_offset: int = 0) -> DataFrame:
-    """Evaluate ``checks`` on ``df`` with one aggregation; one report row per check."""
-    aggs: list[Column] = []
-    spans = []
+def _named_values(checks: list[Check], values_of) -> list[list[Column]]:
+    """Each check's values, named ``_a0``, ``_a1``... over the whole contract."""
+    out, n = [], 0
     for chk in checks:
-        a = chk.aggregates(df)
-        spans.append((len(aggs), len(a)))
-        aggs.extend(a)
-    row = df.agg(F.count(F.lit(1)).alias("_rows"), *[a.alias(f"_a{i}") for i, a in enumerate(aggs)])
+        values = values_of(chk, n)
+        out.append([v.alias(f"_a{n + i}") for i, v in enumerate(values)])
+        n += len(values)
+    return out
+
+
+def _stored_values(chk: Check, first: int) -> list[Column]:
+    return [F.col(f"_a{first + i}") for i in range(len(chk.required) if chk.metric == "schema" else 1)]
+
+
+def counted(df: DataFrame, checks: list[Check], *by: str, extra: dict[str, Column] | None = None) -> DataFrame:
+    """The counts behind ``checks`` for each group of ``by``, to be stored and added up later.
+
+    ``extra`` maps names to further aggregates over the same groups.
+    """
+    values = _named_values(checks, lambda chk, _: chk.aggregates(df))
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *[v for some in values for v in some],
+                               *[a.alias(name) for name, a in (extra or {}).items()])
+
+
+def added_up(counts: DataFrame, checks: list[Check]) -> DataFrame:
+    """One row of counts for the whole dataset from the ``counted`` rows of its parts."""
+    values = _named_values(checks, lambda chk, n: chk.added_up(_stored_values(chk, n)))
+    return counts.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"), *[v for some in values for v in some])
+
+
+def report_rows(counts: DataFrame, checks: list[Check], dataset: str, scan: str | None = None,
+                position_offset: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One report row per check for each row of counts; the columns ``keep`` go with them."""
     structs = []
-    for pos, (chk, (start, n)) in enumerate(zip(checks, spans)):
-        observed, column_name = chk.observed_from([F.col(f"_a{i}") for i in range(start, start + n)],
-                                                  F.col("_rows"))
+    for pos, (chk, values) in enumerate(zip(checks, _named_values(checks, _stored_values))):
+        observed, column_name = chk.observed_from(values, F.col("_rows"))
         structs.append(F.struct(
             F.lit(position_offset + pos).alias("_pos"),
             F.lit(scan).cast("string").alias("scan"),
@@ -131,7 +161,13 @@ def evaluate(df: DataFrame, checks: list[Check], dataset: str, scan: str | None
             F.lit(chk.threshold).cast("bigint").alias("threshold"),
             observed.alias("observed"),
             chk.passed(observed).alias("passed")))
-    return row.select(F.inline(F.array(*structs)))
+    return counts.select(*keep, F.inline(F.array(*structs)))
+
+
+def evaluate(df: DataFrame, checks: list[Check], dataset: str, scan: str | None = None,
+             position_offset: int = 0) -> DataFrame:
+    """Evaluate ``checks`` on ``df`` with one aggregation; one report row per check."""
+    return report_rows(counted(df, checks), checks, dataset, scan, position_offset)
 
 
 def evaluate_contract(parts: list[tuple[DataFrame, list[Check], str]], scan: str | None) -> DataFrame:

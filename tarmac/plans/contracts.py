@@ -86,20 +86,30 @@ def telemetry_scan_of(raw: DataFrame, as_of=None, scan: str = TELEMETRY_SCAN) ->
 
 def telemetry_scan_of_latest(latest: DataFrame, as_of=None, scan: str = TELEMETRY_SCAN) -> DataFrame:
     """The nine checks over latest readings that carry ``_has_<field>`` key-presence flags."""
-    keys = F.filter(F.array(*[F.when(F.col(f"_has_{k}"), F.lit(k)) for k in READING_FIELDS]),
-                    lambda x: x.isNotNull())
+    return evaluate_contract([(with_payload_keys(latest), all_telemetry_checks(as_of), "bronze_telemetry")], scan)
+
+
+def all_telemetry_checks(as_of=None) -> list[Check]:
+    """The nine telemetry checks over readings that carry ``payload_keys``."""
     before, schema, after = telemetry_checks(as_of)
-    return evaluate_contract([(latest.withColumn("payload_keys", keys),
-                               [*before, schema, *after], "bronze_telemetry")], scan)
+    return [*before, schema, *after]
+
+
+def with_payload_keys(latest: DataFrame) -> DataFrame:
+    """Add ``payload_keys``, the keys whose ``_has_<field>`` flag is set."""
+    keys = F.filter(F.array(*[F.when(F.col(f"_has_{k}"), F.lit(k)) for k in READING_FIELDS]), lambda x: x.isNotNull())
+    return latest.withColumn("payload_keys", keys)
 
 
 def batch_scan_of(logs: DataFrame, schedules: DataFrame, scan: str = BATCH_SCAN) -> DataFrame:
     """Twelve-check report over current log and schedule objects (texts checked as text)."""
-    return evaluate_contract([
-        (logs, [row_count_check(), *missing_checks(LOG_REQUIRED), invalid_id_check()],
-         "technician_logs"),
-        (schedules, [row_count_check(), *missing_checks(SCHEDULE_REQUIRED), invalid_id_check()],
-         "scheduling")], scan)
+    return evaluate_contract([(logs, upload_checks(LOG_REQUIRED), "technician_logs"),
+                              (schedules, upload_checks(SCHEDULE_REQUIRED), "scheduling")], scan)
+
+
+def upload_checks(required) -> list[Check]:
+    """The six checks of a dataset of uploaded objects."""
+    return [row_count_check(), *missing_checks(required), invalid_id_check()]
 
 
 def silver_scan_of(valid: DataFrame, as_of=None) -> DataFrame:

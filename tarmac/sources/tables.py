@@ -101,7 +101,7 @@ def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read Parquet with a declared schema; an absent location reads as an empty table."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)

@@ -6,7 +6,7 @@ import random
 import pandas as pd
 import pytest
 
-from tarmac.operators.checks import Check, evaluate, gate
+from tarmac.operators.checks import Check, added_up, counted, evaluate, gate, report_rows
 from tarmac.operators.latest import latest_by_key
 from tarmac.operators.sequences import (consecutive_gaps, gap_sessions, next_match,
                                         sequence_numbers)
@@ -191,3 +191,21 @@ def test_plans_have_no_python_udf_and_scans_stay_single(spark, sf0001):
 def test_decoding_distinct_messages_takes_one_scan_and_no_join(spark, sf0001):
     plan = telemetry.decode_telemetry_payloads(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
+def test_freshness_of_a_text_column_fails_alone(spark):
+    df = spark.createDataFrame([("2026-03-01T00:00:00Z", 1)], "at string, n int")
+    checks = [Check("freshness", "at", "<", 10, as_of="2026-03-31T00:00:00Z"), Check("missing_count", "n", "=", 0)]
+    got = {(r.metric, r.column_name): r for r in evaluate(df, checks, "d", "s").collect()}
+    assert got[("freshness", "at")].observed is None and not got[("freshness", "at")].passed
+    assert got[("missing_count", "n")].passed
+
+
+def test_counts_of_parts_add_up_to_the_whole(spark):
+    df = spark.createDataFrame([(i % 3, None if i % 4 else "TOW-001", ["a"] if i else ["b"]) for i in range(20)],
+                               "part int, equipment_id string, payload_keys array<string>")
+    checks = [Check("row_count", None, ">", 0), Check("missing_count", "equipment_id"), Check("invalid_count", "equipment_id"),
+              Check("schema", None, required=("a", "b", "c"), keys_column="payload_keys")]
+    parts = counted(df, checks, "part")
+    assert parts.count() == 3
+    assert (report_rows(added_up(parts, checks), checks, "d").collect() == evaluate(df, checks, "d").collect())
