@@ -20,6 +20,7 @@ from tarmac.plans.contracts import scheduling, technician_logs
 from tarmac.plans.telemetry import versions_of
 from tarmac.sources.tables import read_small_text, telemetry_messages
 
+_SETTINGS = {"metric", "column", "comparator", "threshold", "pattern", "required"}
 EQUIPMENT_CONTRACT = Path(__file__).with_name("equipment_contract.json").as_uri()
 
 
@@ -35,15 +36,16 @@ def contract_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 def evaluate_listed(spark: SparkSession, listed: list[dict], datasets: dict[str, DataFrame], as_of=None) -> DataFrame:
     """One report row per listed check, from one aggregation per dataset.
 
-    A check that names an unknown dataset, column, metric or comparator has a null observed
-    value and fails; the others still run.
+    A check that names an unknown dataset, column, metric or comparator, or holds a setting that no
+    check has, has a null observed value and fails; the others still run.
     """
     known: dict[str, list[Check]] = {}
     unknown = []
     for entry in listed:
         entry = dict(entry)
         name = entry.pop("dataset", None)
-        if name in datasets and entry.get("metric") in METRICS and entry.get("comparator", "=") in COMPARATORS:
+        if (name in datasets and entry.get("metric") in METRICS and entry.get("comparator", "=") in COMPARATORS
+                and set(entry) <= _SETTINGS):
             known.setdefault(name, []).append(Check.from_mapping(entry | {"as_of": as_of, "keys_column": "payload_keys"}))
         else:
             unknown.append((None, name, entry.get("metric"), entry.get("column"), entry.get("comparator"),
@@ -59,9 +61,13 @@ def run_contract_file(spark: SparkSession, data_dir: str, contract: str = EQUIPM
                       raise_on_failure: bool = False) -> DataFrame:
     """Evaluate the checks that the file ``contract`` lists now over the folder's tables.
 
-    With ``raise_on_failure`` every check is reported first; then the run fails if any did.
+    With ``raise_on_failure`` every check is reported first; then the run fails if any did. The datasets
+    are registered as temporary views under their contract names, to look into what a check found.
     """
-    found = evaluate_listed(spark, json.loads(read_small_text(spark, contract)), contract_datasets(spark, data_dir), as_of)
+    datasets = contract_datasets(spark, data_dir)
+    for name, dataset in datasets.items():
+        dataset.createOrReplaceTempView(name)
+    found = evaluate_listed(spark, json.loads(read_small_text(spark, contract)), datasets, as_of)
     if raise_on_failure:
         enforce_gate(found)
     return found.drop("scan")

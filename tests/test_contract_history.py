@@ -1,10 +1,11 @@
 """The history of the contracts against a scan of each day's data."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from tarmac.plans import contract_history, contracts
+from tarmac.plans import contract_files, contract_history, contracts
 from tarmac.plans.batch import latest_objects_of
 from tarmac.sources.tables import schedule_uploads, technician_log_uploads, telemetry_messages
 from tests.compare import assert_same_rows
@@ -45,3 +46,15 @@ def test_a_stored_day_replaces_itself(spark, sf0001, scratch):
                                                 schedule_uploads(spark, sf0001), "2026-03-10", "2026-03-12")
     contract_history.write_contract_history(history, scratch)
     assert contract_history.write_contract_history(history.where("day = '2026-03-11'"), scratch).count() == 63
+
+
+def test_a_contract_file_with_odd_entries_still_reports_the_rest(spark, sf0001, scratch):
+    listed = [{"dataset": "technician_logs", "metric": "freshness", "column": "timestamp", "comparator": "<", "threshold": 1},
+              {"dataset": "scheduling", "metric": "row_count", "comparator": ">", "threshold": 0, "owner": "ops"},
+              {"dataset": "scheduling", "metric": "row_count", "comparator": ">", "threshold": 0}]
+    with open(f"{scratch}/contract.json", "w") as file:
+        json.dump(listed, file)
+    got = contract_files.run_contract_file(spark, sf0001, f"file://{scratch}/contract.json", "2026-03-31T00:00:00Z")
+    assert sorted((r.dataset, r.observed is None, r.passed) for r in got.collect()) == [
+        ("scheduling", False, True), ("scheduling", True, False), ("technician_logs", True, False)]
+    assert spark.table("scheduling").count() > 0
