@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tarmac.sources.tables import _exists
 
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": WIRE_TIMESTAMP_FORMAT,
                       "timeZone": "UTC"}
 JSON_READ_OPTIONS = {"timestampFormat": WIRE_TIMESTAMP_FORMAT, "timeZone": "UTC", "mode": "FAILFAST"}
@@ -62,10 +63,21 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage where a result feeds several branches (a window and a summary, a
     statistic and the rows it is applied to): each branch then re-scans a columnar table
     instead of recomputing the whole upstream plan, and a lost executor costs a re-read,
-    not a recomputation.
+    not a recomputation. The shuffle files behind the table are deleted once it is written.
     """
     from tarmac.session import work_location
     spark = df.sparkSession
     path = work_location(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(*tables: DataFrame) -> None:
+    """Delete tables that ``stage_table`` wrote in this run and that nothing reads any more."""
+    for table in tables:
+        remove_own_folder(table.sparkSession, table.inputFiles()[0].rpartition("/")[0])
