@@ -34,7 +34,7 @@ from tarmac.sources.snapshots import stage_table
 
 SLOTS = 2**24
 _BEGINS, _ENDS, _CONTENDS = 1, 2, 4     # a pair may begin a winning triple, end one, or win itself
-_CHUNK = 4_000_000                      # bytes of text that a task splits into words at once
+_CHUNK = 2_000_000                      # bytes of text that a task splits into words at once
 # lower-cases A-Z, turns the characters that end a piece into a full stop and other blanks into a space
 _PLAIN = bytes(ord(".") if c in b".,;:!?\n\x0b\x0c\r" else ord(" ") if c == 9 else c + 32 if 65 <= c <= 90 else c
                for c in range(256))
