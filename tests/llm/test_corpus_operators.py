@@ -2,13 +2,14 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from tarmac.llm import (chat_views, components, disclosure, kd_shards, language, mixing, near_copies, repeated_lines,
-                        similar_vectors, spelling_trie, templates, word_model)
+from tarmac.llm import (chat_views, components, disclosure, kd_shards, language, mixing, near_copies, ngram_trie, repeated_lines,
+                        similar_vectors, templates, word_model)
 
 LINE = "A line that is long enough to be compared with others"
 
@@ -229,17 +230,46 @@ def test_few_labels_tell_a_domain_despite_case_and_punctuation(spark):
     assert min(toxic[i] for i in (0, 10, 20, 30, 40, 50)) > 0.8 and max(toxic[i] for i in range(50) if i % 10) < 0.05
 
 
-def test_trie_finds_every_ngram_and_probabilities_sum_to_one(tmp_path):
-    spelled = [b"the", b"then", b"cat", b"a", "é".encode()]
-    codes, counts = spelling_trie.word_ngrams(spelled, np.array([5, 2, 3, 9, 1]))
-    (tmp_path / "levels").write_bytes(spelling_trie.build_levels(codes, counts))
-    trie = spelling_trie.Trie(str(tmp_path / "levels"))
-    logs = 10 ** trie.word_logs(spelled + [b"zq"])
-    assert (logs[:4] > 0.05).all() and 0 < logs[5] < 1e-4
-    every = [bytes([x]) for x in range(256) if x != 32]
-    first = spelling_trie._codes(every)[0][::2]
-    node_logs = [trie.word_logs([w])[0] for w in every]
-    assert len(first) == 255 and 0 < sum(10 ** np.array(node_logs)) <= 1.001
+def test_trie_finds_its_ngrams_and_no_others():
+    random = np.random.default_rng(5)
+    ngrams = np.unique(random.integers(0, 300, 5000).astype(np.uint64) << np.uint64(32) | random.integers(0, 2**32, 5000).astype(np.uint64))
+    kept, absent = ngrams[::2], ngrams[1::2]
+    chances = random.uniform(1e-12, 1, len(kept))
+    trie = ngram_trie.NgramTrie(kept, chances)
+    assert ngram_trie.probability(trie.find(kept)) == pytest.approx(chances, rel=1e-3)
+    assert (trie.find(absent) == ngram_trie.UNSEEN).all() and not ngram_trie.probability(trie.find(absent)).any()
+    assert (ngram_trie.NgramTrie(kept[:0], chances[:0]).find(absent) == ngram_trie.UNSEEN).all()
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_model_score_matches_counted_ngrams(spark, monkeypatch, order):
+    monkeypatch.setattr(word_model, "PART_TOKENS", 50)          # several parts
+    texts = ["the cat sat on the mat", "The dog sat on the cat", None, "", "a a a a", "the cat\tsat on a dog", "new words sat on the mat"] * 3
+    docs = spark.createDataFrame([(i, t, i % 7 == 6) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    padded = [["<s>"] * (order - 1) + (t or "").lower().split() + ["</s>"] for t in texts]
+    grams, contexts = Counter(), Counter()
+    for tokens in (p for i, p in enumerate(padded) if i % 7 != 6):
+        for i in range(order - 1, len(tokens)):
+            for k in range(order):
+                grams[tuple(tokens[i - k:i + 1])] += 1
+                contexts[tuple(tokens[i - k:i])] += 1
+    kinds = sum(len(g) == 1 for g in grams)
+
+    def chance(context, word):
+        if not context:
+            return (grams[(word,)] + 1) / (contexts[()] + kinds + 1)
+        return (grams[(*context, word)] + 4 * chance(context[1:], word)) / (contexts[context] + 4)
+
+    got = {r.doc_id: r.score for r in word_model.score_texts(docs.repartition(3), order, prior=4).collect()}
+    for i, p in enumerate(padded):
+        want = sum(np.log10(chance(tuple(p[j - order + 1:j]), p[j])) for j in range(order - 1, len(p)))
+        assert got[i] == pytest.approx(want, rel=1e-3)
+
+
+def test_shuffled_words_score_lower(spark):
+    docs = spark.createDataFrame([(i, "the cat sat on the mat", False) for i in range(9)] + [(9, "mat the on cat the sat", True)], "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id: r.score for r in word_model.score_texts(docs).collect()}
+    assert scores[9] < scores[0] - 1
 
 
 def test_base_score_is_the_add_one_unigram_score(spark):
