@@ -8,8 +8,8 @@ holds more than one part, and the parts joined in order give the whole dialogue.
 Defined results: ``system`` turns keep their role and have no view of their own; a null role
 is shown as the user ``unknown`` and has no view either; a conversation without participants
 gives no row. A null text is empty. Turns with equal numbers are ordered by role and text,
-repeated rows stay, and turns without a number come first. Markers inside a text are
-broken up so that a text cannot open or close a turn.
+repeated rows stay, and turns without a number come first. Markers inside a text or
+a role are broken up, and line breaks in a role are blanks, so that neither opens or closes a turn.
 """
 
 from __future__ import annotations
@@ -22,10 +22,19 @@ from tarmac.llm.corpus import read_table
 CONTEXT_ROLE = "system"
 
 
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+
+def _plain_name(role: Column) -> Column:
+    """A role that stays within the first line of its turn."""
+    return _unmarked(F.translate(role, "\r\n", "  "))
+
+
 def _header(role: Column, speaker: Column) -> Column:
     name = (F.when(role == CONTEXT_ROLE, F.lit(CONTEXT_ROLE))
             .when(role == speaker, F.lit("assistant"))
-            .otherwise(F.concat(F.lit("user name="), F.coalesce(role, F.lit("unknown")))))
+            .otherwise(F.concat(F.lit("user name="), _plain_name(F.coalesce(role, F.lit("unknown"))))))
     return F.concat(F.lit("<|im_start|>"), name, F.lit("\n"))
 
 
@@ -36,7 +45,7 @@ def participant_views(turns: DataFrame, turns_per_part: int = 128) -> DataFrame:
     positions in the part's text, end exclusive, of what the speaker says, including the marker
     that ends the turn.
     """
-    said = F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
+    said = _unmarked(F.coalesce("text", F.lit("")))
     parts = (turns.select("conv_id", "turn", "role", said.alias("said"),
                           F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(-1)).alias("part"))
              .groupBy("conv_id", "part")

@@ -9,7 +9,7 @@ they do when a question was only given new parameters. Other occurrences in the
 wording that an item repeats, do not matter to it.
 
 A document holds an item when ``enough`` windows of one occurrence match, or half of them for a short item. Defined
-results: null and empty texts hold nothing; an item of fewer words than ``width`` cannot be found;
+results: null and empty texts hold nothing; an item of fewer words than ``width`` is one window of its own length;
 repeated rows of a document or item count once.
 """
 
@@ -78,6 +78,15 @@ def _row_hash(key: str) -> Column:
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, enough: int = 6) -> DataFrame:
     """doc_id, item_id, n_windows (of the item) and n_matched for every item held by a document."""
+    counted = benchmark.withColumn("_words", F.size(template_words(F.col("text"))))
+    found = _contained_items(docs, counted.where(F.col("_words") >= width).drop("_words"), width, enough)
+    for row in counted.where(F.col("_words").between(1, width - 1)).select("_words").distinct().orderBy("_words").collect():
+        short = counted.where(F.col("_words") == row[0]).drop("_words")
+        found = found.unionByName(_contained_items(docs, short, row[0], enough))
+    return found
+
+
+def _contained_items(docs: DataFrame, benchmark: DataFrame, width: int, enough: int) -> DataFrame:
     items = stage_table(_with_windows(benchmark, "item_id", "item", width)
                         .select("item_id", "item", F.col("at").alias("item_at"), F.get("plain", "at").alias("window"), "compared")
                         .distinct(), "benchmark-windows")
