@@ -328,6 +328,15 @@ def test_pipeline_runs_over_odd_rows(spark, odd):
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"] and out.count() > 0
 
 
+def test_stages_keep_columns_named_like_their_own(spark):
+    docs = documents(spark, [" ".join(["the letters of a text", *words(i, 9)]) for i in range(20)]).selectExpr(
+        "*", "'mine' as lang_pred", "'mine' as score", "'mine' as size", "'mine' as by_lang", "'mine' as whole")
+    kept = corpus_pipeline.in_a_known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
+    out = corpus_pipeline.in_equal_shards(spark, docs, "")
+    assert out.columns == [*docs.columns, "shard"] and sorted(out.drop("shard").collect()) == sorted(docs.collect())
+
+
 def test_digest_of_spans_without_personal_data(spark, sf0001):
     row = disclosure.personal_data_in_documents(spark, sf0001).where("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
