@@ -93,6 +93,12 @@ def number_under(text: Column, key: str) -> Column:
     return F.when(_is_number_type(F.schema_of_variant(value)), F.try_variant_get(value, "$", "double"))
 
 
+def text_under(text: Column, key: str) -> Column:
+    """The text that a JSON object holds under a top-level key; null for an absent key and for any other type."""
+    value = F.from_json(text, f"`{key}` variant", _JSON_OPTIONS).getField(key)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def encode_reading(*cols: Column | str) -> Column:
     """Encode the six reading fields as compact JSON with fixed key order and explicit nulls.
 
