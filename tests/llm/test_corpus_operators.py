@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tarmac.llm import (chat_views, components, disclosure, kd_shards, language, mixing, near_copies, ngram_trie, repeated_lines,
                         similar_vectors, templates, word_model)
+from tarmac.llm.corpus import read_table
 
 LINE = "A line that is long enough to be compared with others"
 
@@ -337,6 +338,20 @@ def test_stages_keep_columns_named_like_their_own(spark):
     assert out.columns == [*docs.columns, "shard"] and sorted(out.drop("shard").collect()) == sorted(docs.collect())
 
 
+def test_random_letters_and_unlearned_scripts_are_no_language(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    rng, real = np.random.default_rng(3), docs.where("length(text) between 300 and 2000").limit(40).collect()
+    # made up for the test: the same texts in random letters and in Cyrillic ones
+    garbled = lambda text, letter: "".join(letter(c) if c.isalpha() else c for c in text)
+    noise = [garbled(r.text, lambda c: chr(97 + rng.integers(26))) for r in real]
+    noise += [garbled(r.text, lambda c: chr(0x430 + ord(c) % 32)) for r in real]
+    more = documents(spark, noise).selectExpr("doc_id + 1000000000 as doc_id", "text")
+    kept = corpus_pipeline.in_a_known_language(spark, docs.unionByName(more, allowMissingColumns=True), "")
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert {r.doc_id for r in real} <= ids
+    assert sum(i >= 1000000000 for i in ids) <= len(noise) // 10
+
+
 def test_digest_of_spans_without_personal_data(spark, sf0001):
     row = disclosure.personal_data_in_documents(spark, sf0001).where("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
