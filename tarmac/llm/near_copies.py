@@ -9,10 +9,9 @@ the pairs are formed. Every link is confirmed on the full shingle sets of both t
 Groups of copies are never expanded into pairs. Equal sets are one class from the start. In a
 table, each class is first compared with the smallest and the largest class that share its key.
 Where classes of one key are then still in different components, each is compared with ``PIVOTS``
-classes drawn from that key, unless bitmaps of their shingles already prove them too different. Two
-sets of the least similarity share about 57 of 324 keys, each with a draw of its own. One of them is
-thus drawn in some key with 99 % probability if 25 classes share those keys; in larger groups they
-also meet through the others.
+classes drawn from that key, unless bitmaps of their shingles already prove them too different. The
+draws only join most groups cheaply: whatever classes of one key are then still apart are all
+compared with each other, first by their bitmaps, in tiles of bounded size.
 
 Defined results: a null text, or one without words, is an empty set and linked with nothing. A
 text of fewer than ``width`` words is one shingle. Rows that repeat a ``doc_id`` are one
@@ -39,6 +38,7 @@ _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, 2 * GROUPS * ROWS, dt
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 PIVOTS = 1
 _BITMAP = 32            # longs in the bitmap of a set
+_TILE = 1024            # classes of one key that a task compares with as many others at once
 _SKETCHED = "doc_id long, n_shingles long, set_high long, set_low long, sketches array<long>, bitmap array<long>"
 
 
@@ -143,6 +143,8 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = links.unionByName(confirm(_pivots_apart(near, parts)))
     parts = stage_table(connected_components(links), "parts")
     links = links.unionByName(confirm(_drawn_apart(near, members.join(ends, "key", "left_semi"), classes, parts, percent)))
+    parts = stage_table(connected_components(links), "parts")
+    links = links.unionByName(confirm(_still_apart(members.join(ends, "key", "left_semi"), classes, parts, percent)))
     remove_staged(shared, members, ends, near, classes)
     parts = stage_table(equal.join(connected_components(links), F.col("id") == F.col("class"), "left")
                         .select("set_high", "set_low", F.coalesce("component", "class").alias("component")), "parts")
@@ -182,6 +184,40 @@ def _drawn_apart(near: DataFrame, members: DataFrame, classes: DataFrame, parts:
                        f"(100 + {percent}) * ({differ}) <= (100 - {percent}) * (n_a + n_b)").select("a", "b")
 
 
+def _still_apart(members: DataFrame, classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes with a common table key that are in different components and may be similar."""
+    inside = _with_part(members, parts, "class")
+    mixed = (inside.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("class") % (1 << 40)).alias("sum"),
+                                       F.min("class").alias("low"), F.max("class").alias("high"),
+                                       F.min("class_part").alias("x"), F.max("class_part").alias("y")).where("x != y")
+             .groupBy("n", "sum", "low", "high").agg(F.min("key").alias("key")))       # many keys hold the same classes
+    tiles = F.ceil(F.col("n") / _TILE)
+    own = F.pmod(F.xxhash64("class"), tiles)
+    tiled = (inside.join(mixed.select("key", "n"), "key").withColumn("own", own)
+             .select("key", "class", "class_part", "own", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("other"))
+             .select("key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "class_part")
+             .join(classes.select("class", "n_shingles", "bitmap"), "class"))
+    return tiled.groupBy("key", "one", "two").applyInPandas(_maybe_similar(percent), "a long, b long").distinct()
+
+
+def _maybe_similar(percent: int):
+    """Pairs from both tiles of a group (or within its only one) that neither sizes nor bitmaps prove too different."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows[rows["own"] == rows["one"]]
+        second = rows[rows["own"] == rows["two"]]
+        ids, parts, sizes = (second[c].to_numpy() for c in ("class", "class_part", "n_shingles"))
+        bits = np.stack(second["bitmap"].to_list()) if len(second) else np.empty((0, _BITMAP), np.int64)
+        found = [np.empty((0, 2), np.int64)]
+        for one, part, size, own in zip(first["class"], first["class_part"], first["n_shingles"], first["bitmap"]):
+            near = np.flatnonzero((parts != part) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
+            differ = np.bitwise_count((bits[near] ^ own).view(np.uint64)).sum(axis=1, dtype=np.int64)
+            near = near[(100 + percent) * differ <= (100 - percent) * (sizes[near] + size)]
+            found.append(np.stack([np.minimum(ids[near], one), np.maximum(ids[near], one)], axis=1))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    return compare
+
+
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shingle count, its component and whether it is the one to keep."""
     found = similar_documents(read_table(spark, data_dir, "documents"))

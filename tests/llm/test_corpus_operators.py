@@ -86,6 +86,14 @@ def test_components_match_union_find(spark):
     assert {r.id: r.component for r in found} == {x: root(x) for a, b in links if a != b for x in (a, b)}
 
 
+def test_near_copies_among_many_texts_that_are_almost_as_similar(spark):
+    passage, texts = words(1, 604), []      # 600 shingles; two texts are linked only if the next word agrees as well
+    for i in range(200):
+        texts += [" ".join([*passage, f"pair{i}", *(f"own{i}-{side}-{k}" for k in range(100))]) for side in "ab"]
+    found = {r.doc_id: r.component_id for r in near_copies.similar_documents(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(400)}
+
+
 def test_near_copies_match_all_pairs(spark):
     texts = [None, "", " \t", "two words", "TWO  words", "one"]
     for group in range(6):
