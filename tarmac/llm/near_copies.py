@@ -144,7 +144,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     parts = stage_table(connected_components(links), "parts")
     links = links.unionByName(confirm(_drawn_apart(near, members.join(ends, "key", "left_semi"), classes, parts, percent)))
     parts = stage_table(connected_components(links), "parts")
-    links = links.unionByName(confirm(_still_apart(members.join(ends, "key", "left_semi"), classes, parts, percent)))
+    links = links.unionByName(confirm(_still_apart(members.join(ends, "key"), classes, parts, percent)))
     remove_staged(shared, members, ends, near, classes)
     parts = stage_table(equal.join(connected_components(links), F.col("id") == F.col("class"), "left")
                         .select("set_high", "set_low", F.coalesce("component", "class").alias("component")), "parts")
@@ -185,8 +185,11 @@ def _drawn_apart(near: DataFrame, members: DataFrame, classes: DataFrame, parts:
 
 
 def _still_apart(members: DataFrame, classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """All pairs of classes with a common table key that are in different components and may be similar."""
-    inside = _with_part(members, parts, "class")
+    """All pairs of classes with a common table key that are in different components and may be similar.
+
+    The smallest and the largest class of a key have been compared with all others.
+    """
+    inside = _with_part(members.where("class != low and class != high").select("key", "class"), parts, "class")
     mixed = (inside.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("class") % (1 << 40)).alias("sum"),
                                        F.min("class").alias("low"), F.max("class").alias("high"),
                                        F.min("class_part").alias("x"), F.max("class_part").alias("y")).where("x != y")
