@@ -39,6 +39,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 PIVOTS = 1
 _BITMAP = 32            # longs in the bitmap of a set
 _TILE = 1024            # classes of one key that a task compares with as many others at once
+_SMALL, _TOGETHER = 64, 512     # keys of so few classes are handled together, about so many classes at once
 _SKETCHED = "doc_id long, n_shingles long, set_high long, set_low long, sketches array<long>, bitmap array<long>"
 
 
@@ -194,25 +195,28 @@ def _still_apart(members: DataFrame, classes: DataFrame, parts: DataFrame, perce
                                        F.min("class").alias("low"), F.max("class").alias("high"),
                                        F.min("class_part").alias("x"), F.max("class_part").alias("y")).where("x != y")
              .groupBy("n", "sum", "low", "high").agg(F.min("key").alias("key")))       # many keys hold the same classes
+    mixed = stage_table(mixed.select("key", "n"), "keys-apart")
+    bins = (mixed.where(F.col("n") <= _SMALL).agg(F.sum("n")).first()[0] or 0) // _TOGETHER + 1
     tiles = F.ceil(F.col("n") / _TILE)
     own = F.pmod(F.xxhash64("class"), tiles)
-    tiled = (inside.join(mixed.select("key", "n"), "key").withColumn("own", own)
-             .select("key", "class", "class_part", "own", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("other"))
-             .select("key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "class_part")
+    tiled = (inside.join(mixed, "key").withColumn("own", own)
+             .withColumn("bin", F.when(F.col("n") <= _SMALL, F.pmod("key", F.lit(bins))).otherwise(F.col("key")))
+             .select("bin", "key", "class", "class_part", "own", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("other"))
+             .select("bin", "key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "class_part")
              .join(classes.select("class", "n_shingles", "bitmap"), "class"))
-    return tiled.groupBy("key", "one", "two").applyInPandas(_maybe_similar(percent), "a long, b long").distinct()
+    return tiled.groupBy("bin", "one", "two").applyInPandas(_maybe_similar(percent), "a long, b long").distinct()
 
 
 def _maybe_similar(percent: int):
-    """Pairs from both tiles of a group (or within its only one) that neither sizes nor bitmaps prove too different."""
+    """Pairs of one key, from both tiles (or within the only one), that neither sizes nor bitmaps prove too different."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows[rows["own"] == rows["one"]]
         second = rows[rows["own"] == rows["two"]]
-        ids, parts, sizes = (second[c].to_numpy() for c in ("class", "class_part", "n_shingles"))
+        keys, ids, parts, sizes = (second[c].to_numpy() for c in ("key", "class", "class_part", "n_shingles"))
         bits = np.stack(second["bitmap"].to_list()) if len(second) else np.empty((0, _BITMAP), np.int64)
         found = [np.empty((0, 2), np.int64)]
-        for one, part, size, own in zip(first["class"], first["class_part"], first["n_shingles"], first["bitmap"]):
-            near = np.flatnonzero((parts != part) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
+        for key, one, part, size, own in zip(first["key"], first["class"], first["class_part"], first["n_shingles"], first["bitmap"]):
+            near = np.flatnonzero((keys == key) & (parts != part) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
             differ = np.bitwise_count((bits[near] ^ own).view(np.uint64)).sum(axis=1, dtype=np.int64)
             near = near[(100 + percent) * differ <= (100 - percent) * (sizes[near] + size)]
             found.append(np.stack([np.minimum(ids[near], one), np.maximum(ids[near], one)], axis=1))
