@@ -171,3 +171,18 @@ def test_decoder_refuses_trailing_text_and_takes_repeated_keys(spark):
     assert [out[i].reason for i in range(8)] == ["not_json", "not_json", "not_json", "not_object", "not_json", None, None, "wrong_type"]
     assert out[5].equipment_id == "A" and out[5].payload_keys == ["equipment_id", "diag"]
     assert out[6].equipment_id == "B" and out[6].payload_keys == ["equipment_id"]
+
+
+def test_plain_payloads_decode_as_with_further_keys(spark):
+    # readings made up for the test; the further key has them decoded the general way
+    fields = ['"equipment_id": "TOW-001"', '"fault_code":null', '"engine_hours": -0.0', '"temperature_c": 1234567.12345678',
+              '"timestamp": "a: b, c"', '"engine_hours": 12, "engine_hours": 0.1', '"temperature_c": -0',
+              '"fault_code": 5', '"engine_hours": "5"', '"temperature_c": 01', '"timestamp": "\\u0041"', '"engine_hours": NaN']
+    texts = [(i, f"{{{f}}}", f'{{{f}, "diag": [1]}}') for i, f in enumerate(fields)]
+    df = spark.createDataFrame(texts, "i int, plain string, further string")
+    plain, further = (with_decoded_payload(df.select("i", F.col(c).cast("binary").alias("payload"))).drop("payload").orderBy("i").collect()
+                      for c in ("plain", "further"))
+    for one, other in zip(plain, further):
+        keys = [k for k in other.payload_keys or [] if k != "diag"] or None
+        assert repr(one[:-1]) == repr(other[:-1]) and one.payload_keys == keys
+    assert [r.i for r in plain if r.reason] == [7, 8, 9]
