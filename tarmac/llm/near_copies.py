@@ -11,7 +11,8 @@ table, each class is first compared with the smallest and the largest class that
 Where classes of one key are then still in different components, each is compared with ``PIVOTS``
 classes drawn from that key, unless bitmaps of their shingles already prove them too different. The
 draws only join most groups cheaply: whatever classes of one key are then still apart are all
-compared with each other, first by their bitmaps, in tiles of bounded size.
+compared with each other, first by their bitmaps, in tiles of bounded size. Keys that hold mostly the
+same classes are compared as one group, so that a class is not repeated for each of them.
 
 Defined results: a null text, or one without words, is an empty set and linked with nothing. A
 text of fewer than ``width`` words is one shingle. Rows that repeat a ``doc_id`` are one
@@ -195,20 +196,40 @@ def _still_apart(members: DataFrame, classes: DataFrame, parts: DataFrame, perce
                                        F.min("class").alias("low"), F.max("class").alias("high"),
                                        F.min("class_part").alias("x"), F.max("class_part").alias("y")).where("x != y")
              .groupBy("n", "sum", "low", "high").agg(F.min("key").alias("key")))       # many keys hold the same classes
-    mixed = stage_table(mixed.select("key", "n"), "keys-apart")
-    bins = (mixed.where(F.col("n") <= _SMALL).agg(F.sum("n")).first()[0] or 0) // _TOGETHER + 1
+    mixed = stage_table(mixed.select("key", "n", "low"), "keys-apart")
+    groups = stage_table(_gathered(inside.join(mixed, "key"), mixed), "groups-apart")
+    counts = stage_table(groups.groupBy("key").agg(F.count("*").alias("n")), "group-sizes")
+    bins = (counts.where(F.col("n") <= _SMALL).agg(F.sum("n")).first()[0] or 0) // _TOGETHER + 1
     tiles = F.ceil(F.col("n") / _TILE)
     own = F.pmod(F.xxhash64("class"), tiles)
-    tiled = (inside.join(mixed, "key").withColumn("own", own)
+    tiled = (groups.join(counts, "key").withColumn("own", own)
              .withColumn("bin", F.when(F.col("n") <= _SMALL, F.pmod("key", F.lit(bins))).otherwise(F.col("key")))
-             .select("bin", "key", "class", "class_part", "own", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("other"))
-             .select("bin", "key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "class_part")
-             .join(classes.select("class", "n_shingles", "bitmap"), "class"))
+             .join(classes.select("class", "n_shingles", "bitmap"), "class")
+             .select("bin", "key", "class", "class_part", "n_shingles", "bitmap", "own",
+                     F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("other"))
+             .withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")}).drop("other"))
     return tiled.groupBy("bin", "one", "two").applyInPandas(_maybe_similar(percent), "a long, b long").distinct()
 
 
+def _gathered(inside: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The classes to compare with each other, in groups (key, class, class_part) that cover every key of ``mixed``.
+
+    Similar classes share many keys. Keys that have classes in common are one group, with each class in
+    it once, unless comparing all of its classes takes more pairs than going key by key.
+    """
+    lows = inside.groupBy("class").agg(F.min("low").alias("least"), F.collect_set("low").alias("lows"))
+    links = lows.select(F.explode(F.array_union("lows", F.array("class"))).alias("a"), F.col("least").alias("b")).distinct()
+    joined = stage_table(connected_components(links), "joined-keys")
+    sizes = joined.groupBy("component").agg(F.count("*").cast("double").alias("size"))
+    group = mixed.join(joined, F.col("low") == F.col("id"))
+    cheaper = (group.groupBy("component").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs"))
+               .join(sizes, "component").where("size * size <= pairs").select("component"))
+    group = group.join(cheaper, "component").select("key", F.col("component").alias("group"))
+    return (inside.join(group, "key", "left").select(F.coalesce("group", "key").alias("key"), "class", "class_part").distinct())
+
+
 def _maybe_similar(percent: int):
-    """Pairs of one key, from both tiles (or within the only one), that neither sizes nor bitmaps prove too different."""
+    """Pairs of one group, from both tiles (or within the only one), that neither sizes nor bitmaps prove too different."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows[rows["own"] == rows["one"]]
         second = rows[rows["own"] == rows["two"]]

@@ -94,6 +94,25 @@ def test_near_copies_among_many_texts_that_are_almost_as_similar(spark):
     assert found == {i: i - i % 2 for i in range(400)}
 
 
+def test_texts_that_share_many_table_keys_are_compared_in_one_group(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    keys = {1000 + k: sorted(draw.choice(range(1, 41), 20, replace=False).tolist()) for k in range(100)}
+    keys |= {2000 + k: [100 + k, 101 + k] for k in range(50)}       # a long chain, which is cheaper key by key
+    members = spark.createDataFrame([(k, c, 0, 999) for k, held in keys.items() for c in held], "key long, class long, low long, high long")
+    classes = spark.createDataFrame([(c, 1, [0] * 32) for c in range(200)], "class long, n_shingles long, bitmap array<long>")
+
+    def seen(percent):      # instead of comparing: each class with its group
+        return lambda rows: rows.assign(a=rows["class"], b=rows["key"])[["a", "b"]]
+
+    monkeypatch.setattr(near_copies, "_maybe_similar", seen)
+    found = near_copies._still_apart(members, classes, spark.createDataFrame([], "id long, component long"), 75).collect()
+    groups = {}
+    for r in found:
+        groups.setdefault(r.b, set()).add(r.a)
+    assert all(any(set(held) <= group for group in groups.values()) for held in keys.values())
+    assert len(found) == 40 + 2 * 50
+
+
 def test_near_copies_match_all_pairs(spark):
     texts = [None, "", " \t", "two words", "TWO  words", "one"]
     for group in range(6):
