@@ -197,7 +197,7 @@ def _still_apart(members: DataFrame, classes: DataFrame, parts: DataFrame, perce
                                        F.min("class_part").alias("x"), F.max("class_part").alias("y")).where("x != y")
              .groupBy("n", "sum", "low", "high").agg(F.min("key").alias("key")))       # many keys hold the same classes
     mixed = stage_table(mixed.select("key", "n", "low"), "keys-apart")
-    groups = stage_table(_gathered(inside.join(mixed, "key"), mixed), "groups-apart")
+    groups = stage_table(_with_part(_gathered(inside.select("key", "class"), mixed), parts, "class"), "groups-apart")
     counts = stage_table(groups.groupBy("key").agg(F.count("*").alias("n")), "group-sizes")
     bins = (counts.where(F.col("n") <= _SMALL).agg(F.sum("n")).first()[0] or 0) // _TOGETHER + 1
     tiles = F.ceil(F.col("n") / _TILE)
@@ -212,20 +212,22 @@ def _still_apart(members: DataFrame, classes: DataFrame, parts: DataFrame, perce
 
 
 def _gathered(inside: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The classes to compare with each other, in groups (key, class, class_part) that cover every key of ``mixed``.
+    """The classes to compare with each other, in groups (key, class) that cover every key of ``mixed``.
 
     Similar classes share many keys. Keys that have classes in common are one group, with each class in
     it once, unless comparing all of its classes takes more pairs than going key by key.
     """
-    lows = inside.groupBy("class").agg(F.min("low").alias("least"), F.collect_set("low").alias("lows"))
+    lows = (inside.join(mixed.select("key", "low"), "key").groupBy("class")
+            .agg(F.min("low").alias("least"), F.collect_set("low").alias("lows")))
     links = lows.select(F.explode(F.array_union("lows", F.array("class"))).alias("a"), F.col("least").alias("b")).distinct()
-    joined = stage_table(connected_components(links), "joined-keys")
+    joined = stage_table(connected_components(links), "joined-keys")        # has every class of these keys
     sizes = joined.groupBy("component").agg(F.count("*").cast("double").alias("size"))
     group = mixed.join(joined, F.col("low") == F.col("id"))
-    cheaper = (group.groupBy("component").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs"))
-               .join(sizes, "component").where("size * size <= pairs").select("component"))
-    group = group.join(cheaper, "component").select("key", F.col("component").alias("group"))
-    return (inside.join(group, "key", "left").select(F.coalesce("group", "key").alias("key"), "class", "class_part").distinct())
+    cheaper = stage_table(group.groupBy("component").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs"))
+                          .join(sizes, "component").where("size * size <= pairs").select("component"), "joined-groups")
+    together = joined.join(cheaper, "component").select(F.col("component").alias("key"), F.col("id").alias("class"))
+    alone = group.join(cheaper, "component", "left_anti").select("key")
+    return together.unionByName(inside.join(alone, "key", "left_semi"))
 
 
 def _maybe_similar(percent: int):

@@ -113,6 +113,26 @@ def test_texts_that_share_many_table_keys_are_compared_in_one_group(spark, monke
     assert len(found) == 40 + 2 * 50
 
 
+def rows_of_joins(plan):
+    """The rows that each join of an executed plan made."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return rows_of_joins(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return rows_of_joins(plan.plan())
+    own = [plan.metrics().apply("numOutputRows").value()] if name.endswith("JoinExec") else []
+    return own + [n for i in range(plan.children().size()) for n in rows_of_joins(plan.children().apply(i))]
+
+
+def test_a_class_is_not_repeated_for_the_keys_of_its_group(spark):
+    inside = spark.range(100).crossJoin(spark.range(30).toDF("class")).withColumnRenamed("id", "key")
+    mixed = spark.range(100).selectExpr("id as key", "30L as n", "0L as low")
+    groups = near_copies._gathered(inside, mixed)
+    assert sorted(tuple(r) for r in groups.collect()) == [(0, c) for c in range(30)]
+    made = rows_of_joins(groups._jdf.queryExecution().executedPlan())
+    assert made and max(made) <= 100
+
+
 def test_near_copies_match_all_pairs(spark):
     texts = [None, "", " \t", "two words", "TWO  words", "one"]
     for group in range(6):
